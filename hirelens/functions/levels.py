@@ -28,8 +28,9 @@ TITLE_DEFAULT = "Mid Level"
 
 
 def _contains_any(text: Column, words) -> Column:
-    cond = F.lit(False)
-    for word in words:
+    first, *rest = words
+    cond = text.contains(first)
+    for word in rest:
         cond = cond | text.contains(word)
     return cond
 

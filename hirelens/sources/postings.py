@@ -129,20 +129,39 @@ def conform_schema(df: DataFrame) -> DataFrame:
     return positional.select(*out)
 
 
-def read_postings_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """A scraped-postings CSV with a header: every column text, tokens as nulls.
-
+def read_postings_csv(
+    spark: SparkSession,
+    path: str,
+    columns=None,
+    tokens: bool = True,
+    multiline: bool = True,
+) -> DataFrame:
+    """A postings CSV with a header row, every column read as text.
+
+    ``columns`` names the columns by position (the file's own header names
+    are used when None). With ``tokens`` the CSV null tokens become nulls.
     ``multiline`` lets quoted values hold line breaks; such files are read
     whole per file, so turn it off for large single-line exports.
     """
-    raw = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", multiline)
+        .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
-        .csv(path)
     )
-    return raw.select(*[nullify_tokens(F.col(c)).alias(c) for c in raw.columns])
+    if columns is not None:
+        schema = ", ".join(f"`{c}` STRING" for c in columns)
+        raw = reader.schema(schema).csv(path)
+    else:
+        raw = reader.csv(path)
+    names = list(raw.columns)
+    positional = raw.toDF(*[f"_c{i}" for i in range(len(names))])
+    out = []
+    for i, name in enumerate(names):
+        value = F.col(f"_c{i}")
+        out.append((nullify_tokens(value) if tokens else value).alias(name))
+    return positional.select(*out)
