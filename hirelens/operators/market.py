@@ -90,3 +90,23 @@ def benefit_shares(typed: DataFrame) -> DataFrame:
     return long.where(F.col("postings") > 0).select(
         "flag", "value", "postings", percent(F.col("postings"), F.col("known")).alias("pct")
     )
+
+
+def approx_distinct_overview(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per country: postings (exact) and HyperLogLog estimates of distinct
+    employers and distinct skills.
+
+    One pass: each posting becomes its skill mentions plus a marker row with
+    a null skill, so postings, employers and skills come from one
+    aggregation whose sketches combine map-side and stay small whatever the
+    number of postings.
+    """
+    items = F.concat(F.col("job_skills"), F.array(F.lit(None).cast("string")))
+    rows = typed.where(F.col("job_country").isNotNull()).select(
+        "job_country", "company_name", F.explode(items).alias("skill")
+    )
+    return rows.groupBy("job_country").agg(
+        F.count_if(F.col("skill").isNull()).alias("postings"),
+        F.approx_count_distinct("company_name", rsd).alias("companies"),
+        F.approx_count_distinct("skill", rsd).alias("skills"),
+    )

@@ -183,6 +183,11 @@ BENEFIT_SHARES_SQL = """WITH long AS (
 SELECT flag, value, postings, postings * 100.0 / sum(postings) OVER (PARTITION BY flag) AS pct FROM c"""
 
 
+def approx_distinct_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country, postings with estimated distinct employers and skills."""
+    return market.approx_distinct_overview(typed_dataset(spark, data_dir))
+
+
 # --- salaries -----------------------------------------------------------------
 
 def salary_describe(spark: SparkSession, data_dir: str) -> DataFrame:
