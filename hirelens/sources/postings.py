@@ -152,6 +152,9 @@ def read_postings_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
+        # A quoted empty value is '' and an empty field is null; the null
+        # marker is a character that never occurs in text, so '' stays ''.
+        .option("nullValue", "\u0000")
     )
     if columns is not None:
         schema = ", ".join(f"`{c}` STRING" for c in columns)
