@@ -45,9 +45,11 @@ def salary_describe(postings: DataFrame, salary: str = SALARY) -> DataFrame:
 
 
 def _range(postings: DataFrame, salary: str):
-    """Scalar subqueries for the minimum and maximum salary."""
-    bounds = postings.where(F.col(salary).isNotNull()).agg(F.min(salary).alias("lo"), F.max(salary).alias("hi"))
-    return bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    """The minimum and maximum salary, from one scalar subquery."""
+    bounds = postings.where(F.col(salary).isNotNull()).agg(
+        F.struct(F.min(salary).alias("lo"), F.max(salary).alias("hi"))
+    ).scalar()
+    return bounds.getField("lo"), bounds.getField("hi")
 
 
 def salary_histogram(postings: DataFrame, salary: str = SALARY, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -97,12 +99,9 @@ def salary_density(
     x = F.col(salary)
     known = postings.where(x.isNotNull())
     stats = known.agg(
-        F.count(x).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi")
-    )
-    n = stats.select("n").scalar()
-    s = stats.select("s").scalar()
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+        F.struct(F.count(x).alias("n"), F.stddev_samp(x).alias("s"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+    ).scalar()
+    n, s, lo, hi = (stats.getField(f) for f in ("n", "s", "lo", "hi"))
     h = s * F.pow(n.cast("double"), F.lit(-0.2))
     step = (hi - lo) / F.lit(float(points - 1))
 

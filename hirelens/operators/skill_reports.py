@@ -121,9 +121,8 @@ def optimal_skills(salaried: DataFrame, families: DataFrame, min_pct: float = 5.
 
 def skill_quadrants(optimal: DataFrame) -> DataFrame:
     """Demand-versus-pay quadrant of each row, cut at the medians of share and pay."""
-    cuts = optimal.agg(F.median("skill_pct").alias("p"), F.median("median_salary").alias("s"))
-    pct_cut = cuts.select("p").scalar()
-    salary_cut = cuts.select("s").scalar()
+    cuts = optimal.agg(F.struct(F.median("skill_pct").alias("p"), F.median("median_salary").alias("s"))).scalar()
+    pct_cut, salary_cut = cuts.getField("p"), cuts.getField("s")
     high_share = F.col("skill_pct") >= pct_cut
     high_pay = F.col("median_salary") >= salary_cut
     quadrant = (

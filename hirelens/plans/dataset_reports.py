@@ -466,8 +466,8 @@ def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return edges.select("skill_a", "skill_b", "co_occurrences")
 
 
-_COOC = """, p AS (SELECT row_number() OVER () AS pid, job_skills FROM segment),
-m AS (SELECT pid, unnest(job_skills) AS skill FROM p),
+_COOC = """, p AS MATERIALIZED (SELECT row_number() OVER () AS pid, job_skills FROM segment),
+m AS MATERIALIZED (SELECT pid, unnest(job_skills) AS skill FROM p),
 top AS (SELECT skill, row_number() OVER (ORDER BY count(*) DESC, skill) AS r, count(*) AS total
         FROM m GROUP BY skill QUALIFY r <= 15),
 pc AS (SELECT pid, skill, count(*) AS c FROM m WHERE skill IN (SELECT skill FROM top) GROUP BY ALL),
