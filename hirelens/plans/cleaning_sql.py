@@ -13,7 +13,7 @@ from hirelens.functions.literals import ELEMENT_PATTERN, LIST_LITERAL_PATTERN
 from hirelens.functions.salary import LPA_PATTERN, PLAIN_PATTERN, THOUSANDS_PATTERN
 from hirelens.functions.text import WHITESPACE_CLASS
 from hirelens.functions.tokens import NULL_TOKENS
-from hirelens.plans.sql_fragments import band_sql, pct_sql, round_even_sql
+from hirelens.plans.sql_fragments import SEGMENT_CTE, TYPED_DATASET_CTE, band_sql, pct_sql, round_even_sql
 from hirelens.sources.postings import RAW_COLUMNS
 
 
@@ -124,8 +124,9 @@ _ALIAS_MAP = "dict AS (SELECT map(list(alias), list(skill)) AS dm FROM skill_dic
 _TOKENS_READ = ", ".join(f"{token_sql(c)} AS {c}" for c in RAW_COLUMNS)
 _COLS = ", ".join(RAW_COLUMNS)
 
-# The whole cleaning job as SQL: the cleaned rows.
-CLEANED_CTES = f"""read AS (SELECT {_TOKENS_READ} FROM raw_postings),
+def cleaned_ctes(source: str = "raw_postings") -> str:
+    """CTEs ending in ``cleaned``: the whole cleaning job over ``source``."""
+    return f"""read AS (SELECT {_TOKENS_READ} FROM {source}),
 dedup AS (SELECT DISTINCT * FROM read),
 numbered AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM dedup),
 {city_ctes('numbered')},
@@ -152,6 +153,9 @@ cleaned AS (
   FROM norm WHERE job_title <> ''
 )"""
 
+
+CLEANED_CTES = cleaned_ctes()
+
 READ_RAW_POSTINGS_SQL = f"SELECT {_TOKENS_READ} FROM raw_postings"
 
 MISSING_PROFILE_SQL = f"""WITH read AS ({READ_RAW_POSTINGS_SQL}),
@@ -250,3 +254,48 @@ SELECT g.skill, g.role, g.city, g.experience_level, g.job_count, {round_even_sql
   {round_even_sql('m', 0)} AS median_salary,
   {round_even_sql(pct_sql('g.job_count', 't.postings'), 1)} AS pct_of_postings
 FROM groups g JOIN totals t ON g.role IS NOT DISTINCT FROM t.role AND g.city IS NOT DISTINCT FROM t.city"""
+
+CLEAN_ALL_SOURCES_SQL = f"""WITH both_sources AS (
+  SELECT {_COLS} FROM raw_postings
+  UNION ALL
+  SELECT coalesce(job_title, title), company, location, salary, skills, experience_level, job_description,
+         posting_date, scraped_date, source_url, CAST(NULL AS VARCHAR) FROM feed_postings
+), {cleaned_ctes('both_sources')}
+SELECT * FROM cleaned"""
+
+CATEGORISE_SKILLS_SQL = f"""WITH {_ALIAS_MAP},
+raw_skills AS (SELECT DISTINCT unnest({skills_sql('required_skills')}) AS skill FROM raw_postings CROSS JOIN dict),
+cats AS (SELECT skill, min(category) AS category FROM skill_dictionary GROUP BY skill),
+{TYPED_DATASET_CTE},
+ds AS (SELECT DISTINCT unnest(job_skills) AS skill FROM typed)
+SELECT 'main' AS taxonomy, r.skill, coalesce(c.category, 'Other') AS category
+FROM raw_skills r LEFT JOIN cats c ON c.skill = r.skill
+UNION ALL
+SELECT 'family', d.skill, coalesce(f.family, 'Other') FROM ds d LEFT JOIN skill_families f ON f.skill = d.skill"""
+
+COVERAGE_REPORT_SQL = f"""WITH read AS (SELECT {_TOKENS_READ} FROM raw_postings),
+dedup AS (SELECT DISTINCT * FROM read),
+numbered AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM dedup),
+{city_ctes('numbered')},
+u AS (SELECT count(*) AS n, count(DISTINCT c.city) AS cities, count({salary_sql('n.salary')}) AS salaried,
+             count(*) FILTER (WHERE n.job_title IS NULL OR {strip_sql('n.job_title')} = '') AS untitled
+      FROM numbered n JOIN cities c USING (rid)),
+{TYPED_DATASET_CTE}, {SEGMENT_CTE},
+seg AS (SELECT count(*) AS rows, count(*) FILTER (WHERE len(job_skills) > 0) AS with_skills,
+               count(salary_year_avg) AS with_salary FROM segment)
+SELECT (SELECT count(*) FROM raw_postings) AS raw_rows, (SELECT count(*) FROM raw_postings) - n AS duplicate_rows,
+  cities AS distinct_cities, {pct_sql('salaried', 'n')} AS salary_disclosed_pct, untitled AS untitled_rows,
+  n - untitled AS cleaned_rows, rows AS segment_postings, with_skills AS segment_with_skills,
+  with_salary AS segment_with_salary
+FROM u, seg"""
+
+STREAM_SKILL_COUNTS_SQL = f"""WITH {TYPED_DATASET_CTE},
+m AS (SELECT unnest(job_skills) AS skill FROM typed),
+p AS (SELECT unnest(list_distinct(job_skills)) AS skill FROM typed),
+mc AS (SELECT skill, count(*) AS mentions FROM m GROUP BY skill),
+pc AS (SELECT skill, count(*) AS postings FROM p GROUP BY skill)
+SELECT skill, mentions, postings FROM mc JOIN pc USING (skill)"""
+
+STREAM_COMPANY_MONTHLY_POSTINGS_SQL = f"""WITH {TYPED_DATASET_CTE}
+SELECT strftime(job_posted_date, '%Y-%m') AS month, company_name, count(*) AS postings
+FROM typed WHERE job_posted_date IS NOT NULL AND company_name IS NOT NULL GROUP BY ALL"""
