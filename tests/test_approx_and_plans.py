@@ -101,9 +101,11 @@ def test_no_python_in_the_reports(spark, sf001, report):
 
 def test_flagship_reads_only_what_it_needs(spark, sf001):
     df = dashboard.dashboard_cube(spark, sf001)
-    plan = _plan(df)
-    assert plan.count("Scan parquet") == 1
-    assert "job_title_short" in plan and "job_via" not in plan and "company_name" not in plan
+    schemas = [line for line in _plan(df).splitlines() if line.startswith("ReadSchema:")]
+    assert len(schemas) == 1
+    assert schemas[0] == (
+        "ReadSchema: struct<job_title_short:string,job_location:string,salary_year_avg:double,job_skills:string>"
+    )
 
 
 def test_segment_filter_reaches_the_scan(spark, sf001):
