@@ -80,3 +80,15 @@ def categorise_skills(raw_skills: DataFrame, dataset_skills: DataFrame, dictiona
         F.lit("family").alias("taxonomy"), "skill", F.coalesce(F.col("_family"), F.lit("Other")).alias("category")
     )
     return main.unionByName(family)
+
+
+def salary_by_experience(cleaned: DataFrame) -> DataFrame:
+    """Per cleaned experience level: postings, postings with a salary, and the
+    mean and exact median of their annual dollar salaries."""
+    x = F.col("salary_usd")
+    return cleaned.groupBy("experience_level").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count(x).alias("salaried"),
+        F.avg(x).alias("avg_salary_usd"),
+        F.median(x).alias("median_salary_usd"),
+    )

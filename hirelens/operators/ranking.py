@@ -30,10 +30,3 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") ->
 def frequency(df: DataFrame, key: str, count_col: str = "postings") -> DataFrame:
     """Rows per non-null value of ``key``; the aggregation combines map-side."""
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
-
-
-def top_values(df: DataFrame, key: str, k: int, count_col: str = "postings") -> Column:
-    """Scalar subquery: array of the ``k`` most frequent ``key`` values, most
-    frequent first, ties by value. Its size is bounded by ``k``."""
-    ranked = top_k(frequency(df, key, count_col), [F.desc(count_col), F.asc(key)], k, "_r")
-    return ranked.select(F.sort_array(F.collect_list(F.struct("_r", key))).getField(key)).scalar()

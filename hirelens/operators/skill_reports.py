@@ -160,3 +160,19 @@ def skill_summary(segment: DataFrame) -> DataFrame:
         round_half_even(F.col("_median"), 0).alias("median_salary"),
         "salary_count",
     )
+
+
+def category_demand(segment: DataFrame, families: DataFrame) -> DataFrame:
+    """Per skill family: mentions, their share of all mentions, and the count
+    and exact median salary of salaried mentions. Skills outside the family
+    table are 'Other'."""
+    rows = attach_family(mentions(segment, SALARY), families, F.lower(F.col("skill")))
+    x = F.col(SALARY)
+    per_category = rows.groupBy("category").agg(
+        F.count(F.lit(1)).alias("mentions"), F.count(x).alias("salary_count"), F.median(x).alias("median_salary")
+    )
+    total = F.sum("mentions").over(Window.partitionBy())
+    return per_category.select(
+        "category", "mentions", percent(F.col("mentions"), total).alias("pct_of_mentions"), "salary_count",
+        "median_salary",
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numeric import percent
-from hirelens.operators.ranking import rank_all
+from hirelens.operators.ranking import rank_all, top_k
 
 SKILLS = "job_skills"
 # English month abbreviations, January first.
@@ -24,13 +24,14 @@ def _month_no(ts: str = "job_posted_date"):
     return F.month(F.col(ts))
 
 
-def skill_totals(segment: DataFrame) -> DataFrame:
-    """Mentions per skill over postings with a posting time, ranked."""
+def top_dated_skills(segment: DataFrame, n: int) -> DataFrame:
+    """The ``n`` skills with most mentions in postings with a posting time,
+    with their rank (a top-k: each partition keeps its best ``n``)."""
     dated = segment.where(F.col("job_posted_date").isNotNull())
     per_skill = dated.select(F.explode(SKILLS).alias("skill")).groupBy("skill").agg(
         F.count(F.lit(1)).alias("total")
     )
-    return rank_all(per_skill, [F.desc("total"), F.asc("skill")], "skill_rank")
+    return top_k(per_skill, [F.desc("total"), F.asc("skill")], n, "skill_rank")
 
 
 def monthly_skill_counts(segment: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def monthly_skill_share(segment: DataFrame, top_n: int = 5) -> DataFrame:
     """For the ``top_n`` skills, mentions in each month as a % of that month's
     postings (with or without skills); 0 when a month has none."""
     dated = segment.where(F.col("job_posted_date").isNotNull())
-    top = skill_totals(segment).where(F.col("skill_rank") <= top_n)
+    top = top_dated_skills(segment, top_n)
     top_list = top.select(F.sort_array(F.collect_list(F.struct("skill_rank", "skill")))).scalar()
     top_names = top_list.getField("skill")
 
@@ -116,11 +117,8 @@ def skill_movers(growth: DataFrame, k: int = 3) -> DataFrame:
 
 def top_skill_list(segment: DataFrame, n: int):
     """Scalar subquery: the ``n`` most mentioned skills, best first (bounded by n)."""
-    ranked = rank_all(
-        segment.select(F.explode(SKILLS).alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("m")),
-        [F.desc("m"), F.asc("skill")],
-        "_r",
-    ).where(F.col("_r") <= n)
+    per_skill = segment.select(F.explode(SKILLS).alias("skill")).groupBy("skill").agg(F.count(F.lit(1)).alias("m"))
+    ranked = top_k(per_skill, [F.desc("m"), F.asc("skill")], n, "_r")
     return ranked.select(F.sort_array(F.collect_list(F.struct("_r", "skill"))).getField("skill")).scalar()
 
 

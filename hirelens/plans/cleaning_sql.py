@@ -299,3 +299,8 @@ SELECT skill, mentions, postings FROM mc JOIN pc USING (skill)"""
 STREAM_COMPANY_MONTHLY_POSTINGS_SQL = f"""WITH {TYPED_DATASET_CTE}
 SELECT strftime(job_posted_date, '%Y-%m') AS month, company_name, count(*) AS postings
 FROM typed WHERE job_posted_date IS NOT NULL AND company_name IS NOT NULL GROUP BY ALL"""
+
+SALARY_BY_EXPERIENCE_SQL = f"""WITH {CLEANED_CTES}
+SELECT experience_level, count(*) AS postings, count(salary_usd) AS salaried, avg(salary_usd) AS avg_salary_usd,
+       median(salary_usd) AS median_salary_usd
+FROM cleaned GROUP BY experience_level"""

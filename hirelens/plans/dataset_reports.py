@@ -489,3 +489,17 @@ TOP_SKILL_PAIRS_SQL = _S + _COOC + """SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY co_occurrences DESC, rank_a, rank_b) AS INTEGER) AS rank,
          skill_a || ' + ' || skill_b AS skill_pair, co_occurrences
   FROM edges WHERE rank_a < rank_b) WHERE rank <= 10"""
+
+
+def category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mentions, share and median salary per skill family in the segment."""
+    families = load_table(spark, data_dir, SKILL_FAMILIES)
+    return skill_reports.category_demand(_segment(spark, data_dir), families)
+
+
+CATEGORY_DEMAND_SQL = _S + """, m AS (SELECT unnest(job_skills) AS skill, salary_year_avg FROM segment),
+c AS (SELECT coalesce(f.family, 'Other') AS category, count(*) AS mentions, count(salary_year_avg) AS salary_count,
+             median(salary_year_avg) AS median_salary
+      FROM m LEFT JOIN skill_families f ON f.skill = lower(m.skill) GROUP BY 1)
+SELECT category, mentions, CAST(mentions AS DOUBLE) / CAST(sum(mentions) OVER () AS DOUBLE) * 100.0 AS pct_of_mentions,
+       salary_count, median_salary FROM c"""

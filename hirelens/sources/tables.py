@@ -19,10 +19,30 @@ CITY_ALIASES = "city_aliases"
 CITY_COUNTRIES = "city_countries"
 
 
+# Tables that grow with the data; the dictionaries stay small.
+POSTING_TABLES = frozenset({DATASET_POSTINGS, RAW_POSTINGS, FEED_POSTINGS, JOB_PAGES})
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan yields fewer splits
+    than there are cores, as a table stored in one large file does.
+
+    Filters and column selections still reach the scan below the
+    repartition. Tables stored in many files already arrive in many splits
+    and are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table ``name`` of ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """The stored table ``name`` of ``data_dir``; posting tables are spread
+    over all cores (see :func:`spread`)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in POSTING_TABLES else df
