@@ -1,9 +1,9 @@
 """The two analysis jobs: exploratory market analysis and skill trends.
 
-Both decode the stored dataset once and persist the decoded rows (memory
-first, spilling to disk), so each of their many reports scans the decoded
-columns instead of re-parsing skill lists and dates; a lost block is rebuilt
-from its short lineage (one Parquet scan and projections). Every report is
+Both decode the stored dataset once and checkpoint the decoded rows to the
+shared checkpoint folder, so each of their many reports scans the decoded
+columns instead of re-parsing skill lists and dates, and a lost executor
+costs no re-decoding. Every report is
 collected as a small table (reports are aggregates, top-k lists or fixed
 grids, so their size does not grow with the postings) and the job ends by
 writing its export file.
@@ -39,7 +39,13 @@ class NotebookResult:
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed_dataset(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    """The decoded dataset, written once to the checkpoint folder when the
+    cluster names one (cutting the lineage, so a lost executor costs no
+    re-decoding), else kept in memory and on local disk."""
+    typed = typed_dataset(spark, data_dir)
+    if spark.sparkContext.getCheckpointDir():
+        return typed.checkpoint(eager=True)
+    return typed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def exploratory_job(typed: DataFrame, export_path: str) -> NotebookResult:

@@ -36,19 +36,13 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder under which jobs keep state and write their files.
 
-    Streaming progress, seen-row state and materialised intermediates live
-    under it, so they survive the loss of any executor. The folder comes from
-    ``spark.checkpoint.dir`` or the context's checkpoint directory; a job
-    that needs one fails clearly when neither is set.
+    It is ``spark.checkpoint.dir`` or the context's checkpoint directory,
+    where the cluster names one; otherwise a ``hirelens-work`` folder in the
+    session's warehouse directory, the other folder a cluster shares.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a "
-            "shared folder before running jobs that keep state"
-        )
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/hirelens-work"
     return value.rstrip("/")
