@@ -31,14 +31,21 @@ def literal_map(pairs) -> Column:
     return F.map_from_arrays(keys, values)
 
 
-def longest_prefix_case(key: Column, pairs) -> Column:
+def longest_prefix_case(key: Column, pairs, whole_words: bool = False) -> Column:
     """The value of the longest key that ``key`` starts with (equality
-    included), or null. Keys are tried longest first."""
+    included), or null. Keys are tried longest first. With ``whole_words``
+    the prefix must end the text or be followed by a non-letter."""
     ordered = sorted(pairs, key=lambda kv: (-len(kv[0]), kv[0]))
     if not ordered:
         return F.lit(None).cast("string")
+
+    def test(k: str) -> Column:
+        if not whole_words:
+            return key.startswith(k)
+        return key.startswith(k) & ~F.substring(key, len(k) + 1, 1).rlike(r"^\p{L}$")
+
     (k0, v0), *rest = ordered
-    expr = F.when(key.startswith(k0), F.lit(v0))
+    expr = F.when(test(k0), F.lit(v0))
     for k, v in rest:
-        expr = expr.when(key.startswith(k), F.lit(v))
+        expr = expr.when(test(k), F.lit(v))
     return expr

@@ -37,6 +37,7 @@ def parse_salary_usd(
     raw: Column,
     inr_per_usd: float = INR_PER_USD,
     rupee_threshold: float = RUPEE_THRESHOLD,
+    honour_dollar: bool = False,
 ) -> Column:
     """Annual US dollars from free text, rounded half to even to cents.
 
@@ -52,7 +53,8 @@ def parse_salary_usd(
 
     Commas, ``₹`` and ``$`` are deleted first. Hourly rates are not
     annualised and ``$`` does not stop the rupee reading of large plain
-    amounts; both are how the market reports were defined.
+    amounts; both are how the market reports were defined. With
+    ``honour_dollar`` a plain amount written with ``$`` is never converted.
     """
     sentinel = raw.isNull() | strip_lower(raw).isin(*SALARY_SENTINELS)
     text = strip(F.translate(raw, ",₹$", ""))
@@ -69,7 +71,10 @@ def parse_salary_usd(
     )
     plain = F.transform(F.regexp_extract_all(text, F.lit(PLAIN_PATTERN), 1), lambda v: v.try_cast("double"))
     plain_mean = F.when(~F.exists(plain, lambda v: v.isNull()), array_mean(plain))
-    plain_usd = F.when(plain_mean > F.lit(rupee_threshold), plain_mean / F.lit(inr_per_usd)).otherwise(plain_mean)
+    is_rupees = plain_mean > F.lit(rupee_threshold)
+    if honour_dollar:
+        is_rupees = is_rupees & ~raw.contains("$")
+    plain_usd = F.when(is_rupees, plain_mean / F.lit(inr_per_usd)).otherwise(plain_mean)
 
     value = (
         F.when(sentinel, F.lit(None).cast("double"))

@@ -85,23 +85,28 @@ def normalise_locations(
     column: str = "location",
     out: str = "city",
     max_inline: int = MAX_INLINE_ENTRIES,
+    whole_words: bool = False,
 ) -> DataFrame:
     """Add ``out``, the canonical city of ``column``.
 
     The stripped, lower-cased text that equals or starts with an alias maps
-    to that alias's city, the longest alias winning; prefixes ignore word
-    boundaries ('las vegas' matches 'la'). Other text keeps its first part,
-    title-cased. Never null.
+    to that alias's city, the longest alias winning; by default prefixes
+    ignore word boundaries ('las vegas' matches 'la'), and ``whole_words``
+    requires the alias to be followed by a non-letter or the end. Other text
+    keeps its first part, title-cased. Never null.
     """
     loc = F.col(column)
     rows = collect_bounded(aliases.select("alias", "city"), max_inline)
     if rows is not None:
-        matched = longest_prefix_case(_location_key(loc), [(r["alias"], r["city"]) for r in rows])
+        pairs = [(r["alias"], r["city"]) for r in rows]
+        matched = longest_prefix_case(_location_key(loc), pairs, whole_words)
         return df.withColumn(out, _city_rule(loc, matched))
-    return _normalise_locations_by_join(df, aliases, column, out)
+    return _normalise_locations_by_join(df, aliases, column, out, whole_words)
 
 
-def _normalise_locations_by_join(df: DataFrame, aliases: DataFrame, column: str, out: str) -> DataFrame:
+def _normalise_locations_by_join(
+    df: DataFrame, aliases: DataFrame, column: str, out: str, whole_words: bool = False
+) -> DataFrame:
     """Large alias tables: resolve each distinct location key once by joining
     its prefixes to the aliases, then join the mapping back."""
     longest = aliases.agg(F.max(F.length("alias"))).first()[0] or 0
@@ -116,6 +121,9 @@ def _normalise_locations_by_join(df: DataFrame, aliases: DataFrame, column: str,
             )
         ).alias("_prefix"),
     )
+    if whole_words:
+        follower = F.substring(F.col("_loc_key"), F.length("_prefix") + 1, 1)
+        prefixes = prefixes.where(~follower.rlike(r"^\p{L}$"))
     matches = prefixes.join(aliases.select(F.col("alias").alias("_prefix"), "city"), "_prefix").groupBy(
         "_loc_key"
     ).agg(F.max_by("city", F.length("_prefix")).alias("_matched"))

@@ -126,3 +126,11 @@ def test_histogram_of_one_value_and_of_none(spark, golden):
     assert salary_density(one).count() == 0
     d = salary_describe(none).collect()[0]
     assert d["count"] == 0 and d["mean"] is None and d["std"] is None
+
+
+def test_dashboard_options(golden):
+    distinct = dashboard.dashboard_cube(dataset.adapt_dataset(golden), distinct_skills=True)
+    assert {(r.skill, r.city): r.job_count for r in distinct.collect()}[("python", "Boston")] == 1
+    without = dashboard.dashboard_cube(dataset.adapt_dataset(golden), exclude=("excel",))
+    rows = {(r.skill, r.city): r.pct_of_postings for r in without.collect()}
+    assert ("excel", "Austin") not in rows and rows[("sql", "Austin")] == 66.7

@@ -237,3 +237,19 @@ def test_handle_missing_and_derived_columns(spark):
     assert r["company_name"] == "Unknown Company" and r["location"] == "Unknown" and r["salary"] == "N/A"
     assert r["required_skills"] == "Not Listed" and r["skill_count"] == 0 and len(r["job_description"]) == 300
     assert r["scraped_date"] is None and r["source_portal"] == "Unknown" and r["source_url"] == ""
+
+
+def test_salary_can_honour_dollars(spark):
+    values = ["$120,000", "120000", "₹6,00,000"]
+    got = _map(spark, values, lambda c: parse_salary_usd(c, honour_dollar=True))
+    assert got == [120000.0, 1445.78, 7228.92]
+
+
+@pytest.mark.parametrize("max_inline", [5000, 2])
+def test_locations_can_require_whole_words(spark, sf001, max_inline):
+    aliases = spark.read.parquet(f"{sf001}/city_aliases.parquet")
+    df = spark.createDataFrame([("Las Vegas",), ("LA, California",), ("Lagos",), ("la",)], "location string")
+    out = ops.normalise_locations(df, aliases, max_inline=max_inline, whole_words=True)
+    assert {r.location: r.city for r in out.collect()} == {
+        "Las Vegas": "Las Vegas", "LA, California": "Los Angeles", "Lagos": "Lagos", "la": "Los Angeles"
+    }
