@@ -121,3 +121,30 @@ def test_cleaned_csv_reads_back_typed(spark, tiny):
     got = [tuple(r) for r in back.collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
     assert direct.where(F.col("job_title") == "").count() == 0
+
+
+def test_stored_pages_against_a_plain_reading(spark, sf001):
+    """Fields with flat markup, read again with plain string handling."""
+    import re
+
+    pages = spark.read.parquet(f"{sf001}/job_pages.parquet")
+    cards = {(r.page_id, r.card_no): r for r in extract_job_cards(pages, "p", "2024-01-01").collect()}
+    expected = {}
+    for page in pages.where(F.col("html").isNotNull()).collect():
+        parts = page.html.split('<li class="clearfix job-bx wht-shd-bx">')[1:]
+        for number, part in enumerate(parts, start=1):
+            card = part.split("</li>\n<li class=", 1)[0]
+            if "<h2" not in card:
+                continue
+            posted = re.search(r'<span class="sim-posted">(.*?)</span>', card)
+            company = re.search(r'<h3 class="joblist-comp-name">(.*?)</h3>', card, re.S)
+            href = re.search(r'<a href="([^"]*)"', card)
+            expected[(page.page_id, number)] = (
+                html.unescape(posted.group(1)).strip() if posted else "N/A",
+                html.unescape(company.group(1)).strip() if company else "N/A",
+                html.unescape(href.group(1)).strip() if href else "N/A",
+            )
+    assert set(cards) == set(expected)
+    for key, (posted, company, href) in expected.items():
+        r = cards[key]
+        assert (r.posting_date, r.company_name, r.source_url) == (posted, company, href)
