@@ -12,12 +12,14 @@ DEFAULT_COUNTRY = "United States"
 DEFAULT_ROLE = "Data Analyst"
 
 
-def adapt_dataset(typed: DataFrame) -> DataFrame:
+def adapt_dataset(typed: DataFrame, level_from: str = "job_title_short") -> DataFrame:
     """Dataset postings in the cleaned-postings shape the dashboard reads.
 
     The role bucket replaces the full title, the location, salary and skills
     take the cleaned names, the salary gets its band and the level comes
-    from the role bucket. Skills and cities are used as written.
+    from the ``level_from`` column (the role bucket by default; the full
+    ``job_title`` reads seniority from the posting's own words). Skills and
+    cities are used as written.
     """
     return typed.select(
         F.col("job_title_short").alias("job_title"),
@@ -26,7 +28,7 @@ def adapt_dataset(typed: DataFrame) -> DataFrame:
         F.col("job_skills").alias("required_skills"),
         F.col("job_country").alias("country"),
         salary_band(F.col("salary_year_avg")).alias("salary_band"),
-        level_from_title(F.col("job_title_short")).alias("experience_level"),
+        level_from_title(F.col(level_from)).alias("experience_level"),
         "company_name",
         "job_posted_date",
         "job_via",

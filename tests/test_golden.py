@@ -134,3 +134,9 @@ def test_dashboard_options(golden):
     without = dashboard.dashboard_cube(dataset.adapt_dataset(golden), exclude=("excel",))
     rows = {(r.skill, r.city): r.pct_of_postings for r in without.collect()}
     assert ("excel", "Austin") not in rows and rows[("sql", "Austin")] == 66.7
+
+
+def test_levels_can_come_from_the_full_title(golden):
+    titled = golden.withColumn("job_title", F.lit("Senior Data Analyst"))
+    levels = {r.experience_level for r in dataset.adapt_dataset(titled, level_from="job_title").collect()}
+    assert levels == {"Senior"}
