@@ -148,3 +148,19 @@ def test_stored_pages_against_a_plain_reading(spark, sf001):
     for key, (posted, company, href) in expected.items():
         r = cards[key]
         assert (r.posting_date, r.company_name, r.source_url) == (posted, company, href)
+
+
+def test_pages_to_dashboard_equals_the_steps_in_memory(spark, tiny):
+    from hirelens.plans.dashboard_jobs import cleaned_cube
+    from hirelens.plans.extraction import pages_to_dashboard_job
+    from hirelens.sources.postings import read_raw_postings
+
+    pages = spark.read.parquet(f"{tiny}/job_pages.parquet")
+    d = Dictionaries.load(spark, tiny)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    chained = pages_to_dashboard_job(spark, pages, d, folder, "p", "2024-06-30")
+    cards = extract_job_cards(pages, "p", "2024-06-30").select(*RAW_COLUMNS)
+    direct = cleaned_cube(clean(read_raw_postings(cards), d))
+    assert sorted(map(tuple, chained.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
+    raw_back = read_postings_csv(spark, f"{folder}/raw", columns=RAW_COLUMNS, tokens=False)
+    assert raw_back.count() == cards.count()
