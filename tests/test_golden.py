@@ -140,3 +140,21 @@ def test_levels_can_come_from_the_full_title(golden):
     titled = golden.withColumn("job_title", F.lit("Senior Data Analyst"))
     levels = {r.experience_level for r in dataset.adapt_dataset(titled, level_from="job_title").collect()}
     assert levels == {"Senior"}
+
+
+def test_null_roles_report_zero_mentions(spark, golden):
+    no_role = golden.withColumn("job_title_short", F.lit(None).cast("string"))
+    cube = dashboard.dashboard_cube(dataset.adapt_dataset(no_role)).collect()
+    assert cube and all(r.role is None and r.job_count == 0 and r.pct_of_postings == 0.0 for r in cube)
+
+
+def test_empty_pages_write_nothing(spark, tiny):
+    import os
+    import tempfile
+
+    from hirelens.plans.extraction import extract_job_cards_job
+
+    pages = spark.read.parquet(f"{tiny}/pages.parquet")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert extract_job_cards_job(pages, "p", f"{folder}/raw", "2024-01-01").count() == 0
+    assert not os.path.exists(f"{folder}/raw")
