@@ -1,6 +1,8 @@
 """Skill trend reports: monthly counts and shares, growth, co-occurrence.
 
-Months are months of the year (1 to 12) with years pooled. Grids such as
+By default months are months of the year (1 to 12) with years pooled;
+``grain="year_month"`` keeps years apart, with ``month_no`` then holding
+``yyyyMM`` (for example 202304) so that it still sorts in time order. Grids such as
 month x skill are generated per row from bounded arrays (at most twelve
 months, at most ``top_n`` skills) rather than by joining tables to each
 other, and the co-occurrence matrix of the top skills is one global
@@ -20,8 +22,24 @@ SKILLS = "job_skills"
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
-def _month_no(ts: str = "job_posted_date"):
-    return F.month(F.col(ts))
+MONTH_OF_YEAR = "month_of_year"
+YEAR_MONTH = "year_month"
+
+
+def _month_no(grain: str = MONTH_OF_YEAR, ts: str = "job_posted_date"):
+    """The period key of each posting: month of year, or yyyyMM."""
+    if grain == MONTH_OF_YEAR:
+        return F.month(F.col(ts))
+    if grain == YEAR_MONTH:
+        return F.year(F.col(ts)) * 100 + F.month(F.col(ts))
+    raise ValueError(f"unknown grain {grain!r}; use {MONTH_OF_YEAR!r} or {YEAR_MONTH!r}")
+
+
+def _month_label(key, grain: str):
+    """'Jan' ... 'Dec' for months of the year, 'yyyy-MM' for year-months."""
+    if grain == MONTH_OF_YEAR:
+        return F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), key)
+    return F.concat((key / 100).cast("int").cast("string"), F.lit("-"), F.lpad((key % 100).cast("string"), 2, "0"))
 
 
 def top_dated_skills(segment: DataFrame, n: int) -> DataFrame:
@@ -34,11 +52,11 @@ def top_dated_skills(segment: DataFrame, n: int) -> DataFrame:
     return top_k(per_skill, [F.desc("total"), F.asc("skill")], n, "skill_rank")
 
 
-def monthly_skill_counts(segment: DataFrame) -> DataFrame:
+def monthly_skill_counts(segment: DataFrame, grain: str = MONTH_OF_YEAR) -> DataFrame:
     """Mentions per month and skill on the full grid of mentioned months and
     skills, zero-filled, with each skill's overall rank."""
     dated = segment.where(F.col("job_posted_date").isNotNull())
-    counts = dated.select(_month_no().alias("month_no"), F.explode(SKILLS).alias("skill")).groupBy(
+    counts = dated.select(_month_no(grain).alias("month_no"), F.explode(SKILLS).alias("skill")).groupBy(
         "month_no", "skill"
     ).agg(F.count(F.lit(1)).alias("mentions"))
     months = counts.select(F.array_sort(F.collect_set("month_no"))).scalar()
@@ -56,7 +74,7 @@ def monthly_skill_counts(segment: DataFrame) -> DataFrame:
     )
 
 
-def monthly_skill_share(segment: DataFrame, top_n: int = 5) -> DataFrame:
+def monthly_skill_share(segment: DataFrame, top_n: int = 5, grain: str = MONTH_OF_YEAR) -> DataFrame:
     """For the ``top_n`` skills, mentions in each month as a % of that month's
     postings (with or without skills); 0 when a month has none."""
     dated = segment.where(F.col("job_posted_date").isNotNull())
@@ -65,7 +83,7 @@ def monthly_skill_share(segment: DataFrame, top_n: int = 5) -> DataFrame:
     top_names = top_list.getField("skill")
 
     items = F.concat(F.col(SKILLS), F.array(F.lit(None).cast("string")))
-    rows = dated.select(_month_no().alias("month_no"), F.explode(items).alias("skill")).where(
+    rows = dated.select(_month_no(grain).alias("month_no"), F.explode(items).alias("skill")).where(
         F.col("skill").isNull() | F.array_contains(top_names, F.col("skill"))
     )
     counts = rows.groupBy("month_no", "skill").agg(F.count(F.lit(1)).alias("n"))
@@ -78,7 +96,7 @@ def monthly_skill_share(segment: DataFrame, top_n: int = 5) -> DataFrame:
     grid = per_month.select("month_no", "postings", "_by_skill", F.explode(top_list).alias("_t"))
     return grid.select(
         F.col("month_no").cast("int"),
-        F.element_at(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.col("month_no")).alias("month_label"),
+        _month_label(F.col("month_no"), grain).alias("month_label"),
         F.col("_t.skill").alias("skill"),
         F.col("_t.skill_rank").cast("int").alias("skill_rank"),
         percent(F.coalesce(F.element_at("_by_skill", F.col("_t.skill")), F.lit(0)), F.col("postings")).alias("pct"),

@@ -158,3 +158,18 @@ def test_empty_pages_write_nothing(spark, tiny):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert extract_job_cards_job(pages, "p", f"{folder}/raw", "2024-01-01").count() == 0
     assert not os.path.exists(f"{folder}/raw")
+
+
+def test_trends_can_keep_years_apart(spark, golden):
+    later = golden.withColumn("job_posted_date", F.col("job_posted_date") + F.expr("INTERVAL 1 YEAR"))
+    both = golden.unionByName(later)
+    shares = trends.monthly_skill_share(both, top_n=5, grain="year_month").collect()
+    assert {(r.month_no, r.month_label) for r in shares} == {
+        (202301, "2023-01"), (202302, "2023-02"), (202303, "2023-03"),
+        (202401, "2024-01"), (202402, "2024-02"), (202403, "2024-03"),
+    }
+    assert {(r.skill, r.month_no): r.pct for r in shares}[("sql", 202402)] == 50.0
+    counts = trends.monthly_skill_counts(both, grain="year_month").collect()
+    assert len(counts) == 6 * 3 and sum(r.mentions for r in counts) == 2 * 9
+    pooled = trends.monthly_skill_counts(both).collect()
+    assert len(pooled) == 3 * 3 and sum(r.mentions for r in pooled) == 2 * 9
