@@ -72,14 +72,14 @@ def salary_histogram(postings: DataFrame, salary: str = SALARY, bins: int = HIST
     )
     bin_no = F.least(F.greatest(fixed, F.lit(1)), F.lit(bins))
     counts = postings.where(x.isNotNull()).groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
-    count_map = counts.select(F.map_from_entries(F.collect_list(F.struct("bin", "n")))).scalar()
-
+    # Both sides hold at most ``bins`` rows.
     grid = postings.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return grid.where(lo0.isNotNull()).select(
+    filled = grid.join(F.broadcast(counts), "bin", "left")
+    return filled.where(lo0.isNotNull()).select(
         "bin",
         (lo + (F.col("bin") - 1) * width).alias("bin_lo"),
         (lo + F.col("bin") * width).alias("bin_hi"),
-        F.coalesce(F.element_at(count_map, F.col("bin")), F.lit(0)).cast("long").alias("postings"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("postings"),
     )
 
 
