@@ -61,10 +61,10 @@ cube AS (
     ON g.role IS NOT DISTINCT FROM t.role AND g.city IS NOT DISTINCT FROM t.city
 )"""
 
-# Reference SQL for the dashboard aggregate over dataset postings.
+# SQL stating what the dashboard aggregate over dataset postings returns.
 DASHBOARD_CUBE_SQL = _DASHBOARD_GROUPS_SQL + "\nSELECT * FROM cube"
 
-# Reference SQL for the first fifteen rows in published order.
+# SQL stating what the first fifteen rows in published order are.
 DASHBOARD_PREVIEW_SQL = (
     _DASHBOARD_GROUPS_SQL
     + """
