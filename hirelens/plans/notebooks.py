@@ -3,10 +3,9 @@
 Both decode the stored dataset once and checkpoint the decoded rows to the
 shared checkpoint folder, so each of their many reports scans the decoded
 columns instead of re-parsing skill lists and dates, and a lost executor
-costs no re-decoding. Every report is
-collected as a small table (reports are aggregates, top-k lists or fixed
-grids, so their size does not grow with the postings) and the job ends by
-writing its export file.
+costs no re-decoding. Every report is written as its own Parquet table
+under the job's output folder, so no report passes through the driver, and
+the job ends by writing its export file.
 """
 
 from __future__ import annotations
@@ -30,14 +29,23 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class NotebookResult:
-    """The job's main table, its other reports (as small collected tables)
-    and where the export was written."""
+    """The job's main table, the folder of each other report, and where the
+    export was written."""
 
     main: DataFrame
     reports: dict = field(default_factory=dict)
     export_path: str = ""
 
 
+def write_reports(reports: dict, folder: str) -> dict:
+    """Write each report as a Parquet table ``folder/<name>``; their paths."""
+    paths = {}
+    for name, df in reports.items():
+        paths[name] = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(paths[name])
+    return paths
+
+
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded dataset, written once to the checkpoint folder when the
     cluster names one (cutting the lineage, so a lost executor costs no
@@ -48,9 +56,10 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def exploratory_job(typed: DataFrame, export_path: str) -> NotebookResult:
-    """Market, salary and skill reports over the decoded dataset, ending in
-    the flat skill-role-city export written to ``export_path``."""
+def exploratory_job(typed: DataFrame, folder: str) -> NotebookResult:
+    """Market, salary and skill reports over the decoded dataset, each written
+    under ``folder``, ending in the flat skill-role-city export written as
+    CSV to ``folder/skill_role_city_export``."""
     segment = ds.filter_segment(typed)
     us = typed.where(F.col("job_country") == ds.DEFAULT_COUNTRY)
     salaried = ds.filter_segment(typed, salaried=True)
@@ -74,16 +83,18 @@ def exploratory_job(typed: DataFrame, export_path: str) -> NotebookResult:
         "top_paid_skills": skill_reports.top_paid_skills(stats),
         "top_demanded_skills": skill_reports.top_demanded_skills(stats),
     }
-    collected = {name: df.collect() for name, df in reports.items()}
+    paths = write_reports(reports, f"{folder}/reports")
     export = skill_reports.skill_role_city_export(us)
+    export_path = f"{folder}/skill_role_city_export"
     write_csv(export.orderBy("skill", "role", "city"), export_path)
-    log.info("exploratory analysis: %d reports, export written to %s", len(collected), export_path)
-    return NotebookResult(export, collected, export_path)
+    log.info("exploratory analysis: %d reports, export written to %s", len(paths), export_path)
+    return NotebookResult(export, paths, export_path)
 
 
-def skill_trends_job(typed: DataFrame, families: DataFrame, summary_path: str) -> NotebookResult:
+def skill_trends_job(typed: DataFrame, families: DataFrame, folder: str) -> NotebookResult:
     """Monthly shares, co-occurrence, pay versus demand and growth over the
-    segment, ending in the ranked skill summary written to ``summary_path``."""
+    segment, each written under ``folder``, ending in the ranked skill summary
+    written as CSV to ``folder/skill_summary``."""
     segment = ds.filter_segment(typed)
     salaried = ds.filter_segment(typed, salaried=True)
     top10 = trends.monthly_skill_share(segment, top_n=10)
@@ -106,11 +117,12 @@ def skill_trends_job(typed: DataFrame, families: DataFrame, summary_path: str) -
         "skill_net_growth": growth,
         "skill_movers": trends.skill_movers(growth),
     }
-    collected = {name: df.collect() for name, df in reports.items()}
+    paths = write_reports(reports, f"{folder}/reports")
     summary = skill_reports.skill_summary(segment)
-    write_csv(summary.orderBy("rank"), summary_path, single_file=True)
-    log.info("skill trends: %d reports, summary written to %s", len(collected), summary_path)
-    return NotebookResult(summary, collected, summary_path)
+    summary_path = f"{folder}/skill_summary"
+    write_csv(summary.orderBy("rank"), summary_path)
+    log.info("skill trends: %d reports, summary written to %s", len(paths), summary_path)
+    return NotebookResult(summary, paths, summary_path)
 
 
 # --- entry functions -------------------------------------------------------------
