@@ -158,8 +158,9 @@ def clean_postings_job(raw: DataFrame, d: Dictionaries, output_path: str) -> Cle
 
 def read_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned postings read back from CSV: text with null tokens as nulls,
-    ``salary_usd`` as double and ``skill_count`` as integer."""
-    df = read_postings_csv(spark, path, columns=CLEANED_COLUMNS)
+    ``salary_usd`` as double and ``skill_count`` as integer. A malformed
+    file is an error, never silently read as nulls."""
+    df = read_postings_csv(spark, path, columns=CLEANED_COLUMNS, mode="FAILFAST")
     return df.withColumns(
         {
             "salary_usd": F.col("salary_usd").try_cast("double"),

@@ -135,6 +135,7 @@ def read_postings_csv(
     columns=None,
     tokens: bool = True,
     multiline: bool = True,
+    mode: str = "PERMISSIVE",
 ) -> DataFrame:
     """A postings CSV with a header row, every column read as text.
 
@@ -142,6 +143,7 @@ def read_postings_csv(
     are used when None). With ``tokens`` the CSV null tokens become nulls.
     ``multiline`` lets quoted values hold line breaks; such files are read
     whole per file, so turn it off for large single-line exports.
+    ``mode="FAILFAST"`` makes a malformed row an error instead of nulls.
     """
     reader = (
         spark.read.option("header", True)
@@ -155,6 +157,7 @@ def read_postings_csv(
         # A quoted empty value is '' and an empty field is null; the null
         # marker is a character that never occurs in text, so '' stays ''.
         .option("nullValue", "\u0000")
+        .option("mode", mode)
     )
     if columns is not None:
         schema = ", ".join(f"`{c}` STRING" for c in columns)
