@@ -19,8 +19,10 @@ CITY_ALIASES = "city_aliases"
 CITY_COUNTRIES = "city_countries"
 
 
-# Tables that grow with the data; the dictionaries stay small.
-POSTING_TABLES = frozenset({DATASET_POSTINGS, RAW_POSTINGS, FEED_POSTINGS, JOB_PAGES})
+# Tables whose rows carry heavy per-row work before any shuffle (skill-list
+# decoding, page parsing). Scraped postings are shuffled for de-duplication
+# right after the scan, so their normalisation already runs spread out.
+SPREAD_TABLES = frozenset({DATASET_POSTINGS, JOB_PAGES})
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The stored table ``name`` of ``data_dir``; posting tables are spread
-    over all cores (see :func:`spread`)."""
+    """The stored table ``name`` of ``data_dir``; the dataset and the stored
+    pages are spread over all cores (see :func:`spread`)."""
     df = spark.read.parquet(table_path(data_dir, name))
-    return spread(df) if name in POSTING_TABLES else df
+    return spread(df) if name in SPREAD_TABLES else df
