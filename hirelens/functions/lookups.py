@@ -26,9 +26,8 @@ def literal_map(pairs) -> Column:
     """A literal ``map<string,string>`` from (key, value) pairs."""
     if not pairs:
         return F.create_map().cast("map<string,string>")
-    keys = F.array(*[F.lit(k) for k, _ in pairs])
-    values = F.array(*[F.lit(v) for _, v in pairs])
-    return F.map_from_arrays(keys, values)
+    # Two array literals keep the plan small whatever the dictionary's size.
+    return F.map_from_arrays(F.lit([k for k, _ in pairs]), F.lit([v for _, v in pairs]))
 
 
 def longest_prefix_case(key: Column, pairs, whole_words: bool = False) -> Column:

@@ -33,11 +33,17 @@ SALARY_BANDS = (
 TOP_BAND = "$140K+"
 
 
+def salary_text(raw: Column) -> Column:
+    """The salary text the rules read: ',', '₹' and '$' deleted, stripped."""
+    return strip(F.translate(raw, ",₹$", ""))
+
+
 def parse_salary_usd(
     raw: Column,
     inr_per_usd: float = INR_PER_USD,
     rupee_threshold: float = RUPEE_THRESHOLD,
     honour_dollar: bool = False,
+    text: Column | None = None,
 ) -> Column:
     """Annual US dollars from free text, rounded half to even to cents.
 
@@ -55,9 +61,10 @@ def parse_salary_usd(
     annualised and ``$`` does not stop the rupee reading of large plain
     amounts; both are how the market reports were defined. With
     ``honour_dollar`` a plain amount written with ``$`` is never converted.
+    ``text`` may carry :func:`salary_text` of ``raw`` computed beforehand.
     """
     sentinel = raw.isNull() | strip_lower(raw).isin(*SALARY_SENTINELS)
-    text = strip(F.translate(raw, ",₹$", ""))
+    text = salary_text(raw) if text is None else text
 
     lakh_low = F.regexp_extract(text, LPA_PATTERN, 1).try_cast("double") * F.lit(LAKH) / F.lit(inr_per_usd)
     lakh_high_text = F.regexp_extract(text, LPA_PATTERN, 2)

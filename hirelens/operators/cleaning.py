@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.levels import NOT_SPECIFIED, level_from_experience
 from hirelens.functions.literals import is_list_literal, literal_strings
 from hirelens.functions.lookups import MAX_INLINE_ENTRIES, collect_bounded, literal_map, longest_prefix_case
-from hirelens.functions.salary import parse_salary_usd, salary_band
+from hirelens.functions.salary import parse_salary_usd, salary_band, salary_text
 from hirelens.functions.text import collapse_whitespace, strip, strip_lower, title_case
 from hirelens.sources.postings import RAW_COLUMNS
 
@@ -70,8 +70,8 @@ def _location_key(location: Column) -> Column:
     return strip_lower(location)
 
 
-def _city_rule(location: Column, matched: Column) -> Column:
-    key = _location_key(location)
+def _city_rule(location: Column, matched: Column, key: Column | None = None) -> Column:
+    key = _location_key(location) if key is None else key
     return (
         F.when(location.isNull() | key.isin(*LOCATION_SENTINELS), F.lit(UNKNOWN))
         .when(matched.isNotNull(), matched)
@@ -99,8 +99,12 @@ def normalise_locations(
     rows = collect_bounded(aliases.select("alias", "city"), max_inline)
     if rows is not None:
         pairs = [(r["alias"], r["city"]) for r in rows]
-        matched = longest_prefix_case(_location_key(loc), pairs, whole_words)
-        return df.withColumn(out, _city_rule(loc, matched))
+        # The key is computed once as a column; the alias chain then tests
+        # that column instead of repeating the clean-up in every branch.
+        keyed = df.withColumn("_loc_key", _location_key(loc))
+        key = F.col("_loc_key")
+        matched = longest_prefix_case(key, pairs, whole_words)
+        return keyed.withColumn(out, _city_rule(loc, matched, key)).drop("_loc_key")
     return _normalise_locations_by_join(df, aliases, column, out, whole_words)
 
 
@@ -142,14 +146,14 @@ def infer_country(df: DataFrame, countries: DataFrame, city: str = "city", out:
 
 # --- skills --------------------------------------------------------------------
 
-def skill_tokens(raw: Column) -> Column:
+def skill_tokens(raw: Column, text: Column | None = None) -> Column:
     """Stripped skill tokens of a skills field, in order, repeats kept.
 
     Sentinels give []; a valid list literal gives its non-empty strings;
     anything else, malformed literals included, is split on commas with
-    blank tokens dropped.
+    blank tokens dropped. ``text`` may carry the already stripped field.
     """
-    text = strip(raw)
+    text = strip(raw) if text is None else text
     empty = raw.isNull() | F.lower(text).isin(*SKILL_SENTINELS)
     literal = text.startswith("[") & is_list_literal(text)
     from_literal = F.filter(literal_strings(text), lambda v: v != "")
@@ -179,15 +183,17 @@ def standardise_skills(
     Each token's lower-case form is looked up among the aliases; a miss is
     title-cased (``node.js`` -> ``Node.Js``).
     """
-    tokens = skill_tokens(F.col(column))
     rows = collect_bounded(dictionary.select("alias", "skill"), max_inline)
     if rows is not None:
+        # Stripped text, then tokens, each computed once as a column.
+        staged = df.withColumn("_skill_text", strip(F.col(column)))
+        staged = staged.withColumn("_skill_tokens", skill_tokens(F.col(column), F.col("_skill_text")))
         aliases = literal_map([(r["alias"], r["skill"]) for r in rows])
         canonical = F.transform(
-            tokens, lambda t: F.coalesce(F.try_element_at(aliases, F.lower(t)), title_case(t))
+            F.col("_skill_tokens"), lambda t: F.coalesce(F.try_element_at(aliases, F.lower(t)), title_case(t))
         )
-        return df.withColumn(out, canonical)
-    return _standardise_skills_by_join(df, dictionary, tokens, out)
+        return staged.withColumn(out, canonical).drop("_skill_text", "_skill_tokens")
+    return _standardise_skills_by_join(df, dictionary, skill_tokens(F.col(column)), out)
 
 
 def _standardise_skills_by_join(df: DataFrame, dictionary: DataFrame, tokens: Column, out: str) -> DataFrame:
@@ -211,7 +217,10 @@ def _standardise_skills_by_join(df: DataFrame, dictionary: DataFrame, tokens: Co
 # --- salary and experience -------------------------------------------------
 
 def parse_salaries(df: DataFrame, column: str = "salary", out: str = "salary_usd") -> DataFrame:
-    return df.withColumn(out, parse_salary_usd(F.col(column)))
+    """Add ``out``, the annual dollar figure of ``column``; the cleaned text
+    the rules read is computed once as a column."""
+    staged = df.withColumn("_salary_text", salary_text(F.col(column)))
+    return staged.withColumn(out, parse_salary_usd(F.col(column), text=F.col("_salary_text"))).drop("_salary_text")
 
 
 def band_salaries(df: DataFrame, column: str = "salary_usd", out: str = "salary_band") -> DataFrame:
