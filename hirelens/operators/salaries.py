@@ -62,16 +62,20 @@ def salary_histogram(postings: DataFrame, salary: str = SALARY, bins: int = HIST
     hi = F.when(same, hi0 + 0.5).otherwise(hi0)
     width = (hi - lo) / F.lit(float(bins))
 
-    guess = F.floor((x - lo) / width).cast("int") + 1
+    # The bounds are projected once per row, so the bin rule below refers to
+    # plain columns instead of repeating the range subquery in every edge.
+    known = postings.where(x.isNotNull()).select(x.alias("_x"), lo.alias("_lo"), width.alias("_w"))
+    v, lo_c, w_c = F.col("_x"), F.col("_lo"), F.col("_w")
+    guess = F.floor((v - lo_c) / w_c).cast("int") + 1
     # Correct the guess against the stated edges, so a value on an edge lands
     # in the bin whose closed lower edge it equals.
     fixed = (
-        F.when(x < lo + (guess - 1) * width, guess - 1)
-        .when(x >= lo + guess * width, guess + 1)
+        F.when(v < lo_c + (guess - 1) * w_c, guess - 1)
+        .when(v >= lo_c + guess * w_c, guess + 1)
         .otherwise(guess)
     )
     bin_no = F.least(F.greatest(fixed, F.lit(1)), F.lit(bins))
-    counts = postings.where(x.isNotNull()).groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = known.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     # Both sides hold at most ``bins`` rows.
     grid = postings.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     filled = grid.join(F.broadcast(counts), "bin", "left")
