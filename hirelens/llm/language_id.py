@@ -205,32 +205,49 @@ def learn_tagger(texts: list[str], languages: list[str], seed: int = 0, passes:
     return model
 
 
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
+def _predict(tagger: Tagger, text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For slices of a column: language and score of each text, language of each word, first word of each text."""
+    names = np.array(tagger.languages)
+    data, offsets = text_buffers(text)
+    for low, high in text_slices(text, SLICE_BYTES):
+        features = _features(data, offsets[low : high + 1], tagger.lexicon)
+        shares, tags = np.zeros((high - low, len(names))), np.zeros(0, np.int64)
+        if len(features.starts):
+            fresh = np.zeros(len(features.starts) + 1, bool)
+            fresh[features.first[:-1]] = True
+            chance, _ = forward_backward(_emissions(tagger, features), tagger.transitions, fresh[:-1])
+            tags = chance.argmax(axis=1)
+            sums = np.concatenate([np.zeros((1, len(names))), np.cumsum(chance * features.letters[:, None], axis=0)])
+            shares = sums[features.first[1:]] - sums[features.first[:-1]]
+        total = shares.sum(axis=1)
+        known = np.array([_has_letter(value.as_py()) for value in text.slice(low, high - low)]) & (total > 0)
+        score = np.where(known, shares.max(axis=1) / np.where(total > 0, total, 1), 0.0)
+        yield np.where(known, names[shares.argmax(axis=1)], UNKNOWN), np.clip(score, 0, 1), names[tags], features.first
+
+
 def _label(model, with_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tagger: Tagger = model.value
-        names = np.array(tagger.languages)
         for batch in batches:
-            text = batch.column("text")
-            data, offsets = text_buffers(text)
-            for low, high in text_slices(text, SLICE_BYTES):
-                features = _features(data, offsets[low : high + 1], tagger.lexicon)
-                shares = np.zeros((high - low, len(names)))
-                tags = np.zeros(0, np.int64)
-                if len(features.starts):
-                    fresh = np.zeros(len(features.starts) + 1, bool)
-                    fresh[features.first[:-1]] = True
-                    chance, _ = forward_backward(_emissions(tagger, features), tagger.transitions, fresh[:-1])
-                    tags = chance.argmax(axis=1)
-                    sums = np.concatenate([np.zeros((1, len(names))), np.cumsum(chance * features.letters[:, None], axis=0)])
-                    shares = sums[features.first[1:]] - sums[features.first[:-1]]
-                total = shares.sum(axis=1)
-                known = batch.column("has_letter").slice(low, high - low).to_numpy(zero_copy_only=False).astype(bool) & (total > 0)
-                best = shares.argmax(axis=1)
-                score = np.where(known, shares.max(axis=1) / np.where(total > 0, total, 1), 0.0)
-                columns = {"doc_id": batch.column("doc_id").slice(low, high - low), "lang_pred": pa.array(np.where(known, names[best], UNKNOWN).tolist(), pa.string()), "score": pa.array(np.clip(score, 0, 1))}
+            low = 0
+            for languages, scores, words, first in _predict(model.value, batch.column("text")):
+                columns = {"doc_id": batch.column("doc_id").slice(low, len(scores)), "lang_pred": pa.array(languages.tolist(), pa.string()), "score": pa.array(scores)}
                 if with_words:
-                    columns["word_langs"] = pa.ListArray.from_arrays(pa.array(features.first, pa.int32()), pa.array(names[tags].tolist(), pa.string()))
+                    columns["word_langs"] = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(words.tolist(), pa.string()))
                 yield pa.record_batch(columns)
+                low += len(scores)
+
+    return run
+
+
+def _keep(model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [languages != UNKNOWN for languages, *_ in _predict(model.value, batch.column("text"))]
+            yield batch.filter(pa.array(np.concatenate(known))) if known else batch
 
     return run
 
@@ -247,23 +264,41 @@ def sample_labelled(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     return chosen.orderBy("doc_id").select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "lang").toPandas()
 
 
+def _learn(documents: DataFrame, learn_from: Column | None):
+    """A broadcast tagger, or None where no document has a language."""
+    documents = documents.select("doc_id", F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
+    sample = sample_labelled(documents if learn_from is None else documents.where(learn_from))
+    if sample.empty:
+        return None
+    return documents.sparkSession.sparkContext.broadcast(learn_tagger(sample["text"].tolist(), sample["lang"].tolist()))
+
+
 def identify_languages(documents: DataFrame, learn_from: Column | None = None, with_words: bool = False) -> DataFrame:
     """The language of each whole text: ``doc_id``, ``lang_pred`` and ``score``.
 
     ``documents`` needs ``doc_id``, ``text`` and ``lang``; further columns are ignored. The tagger
-    learns from a sample of the documents that have a ``lang`` and meet ``learn_from``; a
-    prediction uses the text alone. ``score`` is the share of the text's words, by probability,
-    that are in the predicted language. ``with_words`` adds ``word_langs``, the language of each
-    word.
+    learns from a sample of the documents that have a ``lang`` and meet ``learn_from``, a condition
+    on these columns; a prediction uses the text alone. ``score`` is the share of the text's words,
+    by probability, that are in the predicted language. ``with_words`` adds ``word_langs``, the
+    language of each word.
 
     Null texts and those without a letter get ``und`` and a score of 0, as does every text when
     no document to learn from has a language. Repeated rows are labelled each.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"), (F.lit(True) if learn_from is None else learn_from).alias("learn"))
-    sample = sample_labelled(documents.where("learn"))
-    if sample.empty:
-        result = documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    model = _learn(documents, learn_from)
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if model is None:
+        result = texts.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
         return result.withColumn("word_langs", F.array().cast("array<string>")) if with_words else result
-    model = documents.sparkSession.sparkContext.broadcast(learn_tagger(sample["text"].tolist(), sample["lang"].tolist()))
-    texts = documents.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     return texts.mapInArrow(_label(model, with_words), "doc_id long, lang_pred string, score double" + ", word_langs array<string>" * with_words)
+
+
+def keep_identified(documents: DataFrame, learn_from: Column | None = None) -> DataFrame:
+    """The documents, with all their columns, whose text is in some language: those not labelled ``und``.
+
+    Where no document has a language to learn from, those with a letter stay.
+    """
+    model = _learn(documents, learn_from)
+    if model is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    return documents.mapInArrow(_keep(model), documents.schema)

@@ -140,42 +140,78 @@ def _cut(text: str | None, starts: np.ndarray, width: int) -> tuple[int, int, by
     return len(words), len(words) - len(kept), b" ".join(kept), runs
 
 
-def _finish(width: int, with_text: bool):
+def _places(marked: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and starts of the windows to remove, by document."""
+    places = [_unpack_positions(*row.values()) for row in marked.select(["ids", "counts", "gaps"]).to_pylist()]
+    if not places:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ids, starts = (np.concatenate(parts) for parts in zip(*places, strict=True))
+    order = np.argsort(ids, kind="stable")
+    return ids[order], starts[order]
+
+
+def _cut_all(documents: pa.Table, marked: pa.Table, width: int) -> Iterator[tuple[int, int, bytes, list[list[int]]]]:
+    ids, starts = _places(marked)
+    doc_ids = documents.column("doc_id").to_numpy()
+    low, high = np.searchsorted(ids, doc_ids), np.searchsorted(ids, doc_ids, "right")
+    for text, first, last in zip(documents.column("text"), low, high, strict=True):
+        yield _cut(text.as_py(), starts[first:last], width)
+
+
+def _report(width: int):
     def run(documents: pa.Table, marked: pa.Table) -> pa.Table:
-        places = [_unpack_positions(*row.values()) for row in marked.select(["ids", "counts", "gaps"]).to_pylist()]
-        ids, starts = (np.concatenate(parts) for parts in zip(*places, strict=True)) if places else (np.zeros(0, np.int64),) * 2
-        order = np.argsort(ids, kind="stable")
-        ids, starts = ids[order], starts[order]
-        doc_ids = documents.column("doc_id").to_numpy()
-        low, high = np.searchsorted(ids, doc_ids), np.searchsorted(ids, doc_ids, "right")
-        rows = []
-        for doc_id, text, first, last in zip(doc_ids.tolist(), documents.column("text"), low, high, strict=True):
-            n_words, n_removed, kept, runs = _cut(text.as_py(), starts[first:last], width)
-            row = {"doc_id": doc_id, "n_words": n_words, "n_removed": n_removed, "kept_sha256": hashlib.sha256(kept).hexdigest(), "removed": runs}
-            rows.append(row | {"kept_text": kept.decode() if n_removed else text.as_py()} if with_text else row)
-        fields = [("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string()), ("removed", pa.list_(pa.list_(pa.int64())))]
-        return pa.Table.from_pylist(rows, pa.schema(fields + [("kept_text", pa.string())] * with_text))
+        rows = [(n_words, n_removed, hashlib.sha256(kept).hexdigest(), runs) for n_words, n_removed, kept, runs in _cut_all(documents, marked, width)]
+        columns = zip(*rows, strict=True) if rows else [()] * 4
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.list_(pa.list_(pa.int64()))]
+        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
+        return pa.table([documents.column("doc_id"), *arrays], ["doc_id", "n_words", "n_removed", "kept_sha256", "removed"])
 
     return run
 
 
-def remove_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS, with_text: bool = False) -> DataFrame:
-    """Cut from each document the words of windows that occur earlier in the corpus.
+def _rewrite(width: int):
+    def run(documents: pa.Table, marked: pa.Table) -> pa.Table:
+        old = documents.column("text")
+        new = [kept.decode() if n_removed else text.as_py() for text, (_, n_removed, kept, _) in zip(old, _cut_all(documents, marked, width), strict=True)]
+        return pa.table({"text": pa.array(new, pa.string()), "row": documents.column("row")})
+
+    return run
+
+
+def _marked_windows(documents: DataFrame, width: int, buckets: int) -> DataFrame:
+    packed = documents.mapInArrow(_hash_documents(width, buckets), _PACKED)
+    return packed.groupBy("bucket").applyInArrow(_mark_repeats(buckets), _PACKED).groupBy("bucket")
+
+
+def find_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """What to cut from each document: the words of windows that occur earlier in the corpus.
 
     ``documents`` needs ``doc_id`` (unique, not null) and ``text``; further columns are ignored.
     Earlier means a smaller ``doc_id``, or the same document and an earlier start; all windows
     are judged on the texts as given. Returns one row per document: ``doc_id``, ``n_words``,
-    ``n_removed``, ``kept_sha256`` (of the kept words joined by one space), ``removed`` (the
-    runs cut, as first word and the word after the last) and, with ``with_text``, ``kept_text``:
-    the text itself where nothing was cut, otherwise the kept words joined by one space.
+    ``n_removed``, ``kept_sha256`` (of the kept words joined by one space) and ``removed`` (the
+    runs cut, as first word and the word after the last).
 
     Null and empty texts, and those of fewer than ``width`` words, lose nothing. Copies keep
     their words in the document with the smallest id only. An empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = group_count(documents) | 1
-    packed = documents.mapInArrow(_hash_documents(width, buckets), _PACKED)
-    marked = packed.groupBy("bucket").applyInArrow(_mark_repeats(buckets), _PACKED)
     dealt = documents.withColumn("bucket", F.pmod("doc_id", F.lit(buckets)).cast("int"))
-    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, removed array<array<long>>" + ", kept_text string" * with_text
-    return dealt.groupBy("bucket").cogroup(marked.groupBy("bucket")).applyInArrow(_finish(width, with_text), schema)
+    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string, removed array<array<long>>"
+    return dealt.groupBy("bucket").cogroup(_marked_windows(documents, width, buckets)).applyInArrow(_report(width), schema)
+
+
+def cut_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """The documents, with all their columns, without what :func:`find_repeated_passages` finds.
+
+    A text that loses words becomes its kept words joined by one space; others stay as they are.
+    """
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    buckets = group_count(texts) | 1
+    names = documents.columns
+    row = F.struct(*(F.lit(None).cast("string").alias(name) if name == "text" else F.col(name) for name in names))
+    dealt = documents.select(F.pmod(F.col("doc_id").cast("long"), F.lit(buckets)).cast("int").alias("bucket"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row.alias("row"))
+    schema = f"text string, row {dealt.schema['row'].dataType.simpleString()}"
+    cut = dealt.groupBy("bucket").cogroup(_marked_windows(texts, width, buckets)).applyInArrow(_rewrite(width), schema)
+    return cut.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in names))
