@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and
@@ -39,13 +42,17 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder under which jobs keep state and write their files.
+    """The folder that the driver and all executors share, for the state and files of jobs.
 
-    It is ``spark.checkpoint.dir`` or the context's checkpoint directory,
-    where the cluster names one; otherwise a ``hirelens-work`` folder in the
-    session's warehouse directory, the other folder a cluster shares.
+    It is ``spark.checkpoint.dir`` or the context's checkpoint directory. A local session
+    without either gets a temporary folder; on a cluster that would not do, so a missing
+    setting is an error there.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not value:
-        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/hirelens-work"
-    return value.rstrip("/")
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = tempfile.mkdtemp(prefix="hirelens-")
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
