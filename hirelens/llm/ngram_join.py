@@ -37,7 +37,8 @@ MIN_SIMILARITY = 80
 SKETCH_CELLS = 1 << 20
 """Counters for shingle frequencies; 8 MB go to each executor, whatever the corpus."""
 SKETCH_PARTS = 128
-MAX_MATCHES = 8
+COMPARE_COST = 10
+"""Cost of a candidate that must be compared, in prefix shingles sent."""
 LONG_LIST = 100_000
 """Shingles in more documents than this are known to repeat, so their documents needn't meet in one task."""
 GROUP_SHINGLES = 2_000_000
@@ -98,13 +99,13 @@ def _add_counts(table: pa.Table) -> pa.Table:
 
 
 def _frequencies(profiles: DataFrame) -> np.ndarray:
-    """How often shingles with the same counter occur, less what chance puts there."""
+    """How often the shingles of each counter may occur: its count less the mean, and the mean's own spread."""
     parts = profiles.where("part is not null").select("part", "counts").groupBy("part").applyInArrow(_add_counts, "part int, counts binary").collect()
     counts = np.zeros((SKETCH_PARTS, SKETCH_CELLS // SKETCH_PARTS), np.int64)
     for part in parts:
         counts[part["part"]] = np.frombuffer(part["counts"], np.int64)
     mean = counts.mean()
-    return np.maximum(counts.ravel() - int(mean + 4 * mean**0.5), 0)
+    return np.maximum(counts.ravel() - mean, 0).astype(np.int64) + int(mean**0.5)
 
 
 def _prefix(shingles: np.ndarray, frequencies: np.ndarray, similarity: int) -> tuple[np.ndarray, int]:
@@ -112,11 +113,12 @@ def _prefix(shingles: np.ndarray, frequencies: np.ndarray, similarity: int) -> t
     common = frequencies[(shingles % np.uint64(SKETCH_CELLS)).astype(np.int64)]
     overlap = -(-similarity * len(shingles) // 100)
     shortest = len(shingles) - overlap + 1
-    order = np.argsort(common, kind="stable") if common.any() else np.arange(len(shingles))
-    # Reading one more shingle's documents costs its frequency; comparing costs more for each
-    # document that can reach the required matches.
-    lists = np.cumsum(common[order[: shortest + min(MAX_MATCHES, overlap) - 1]])[shortest - 1 :]
-    matches = int(np.argmin(lists + 20 * lists / np.arange(1, len(lists) + 1))) + 1
+    order = np.argsort(common, kind="stable")
+    # A longer prefix sends more shingles, but fewer documents reach the matches it asks for: at
+    # most the sum of its frequencies divided by them.
+    sent = np.arange(shortest, len(shingles) + 1)
+    met = np.cumsum(common[order])[shortest - 1 :]
+    matches = min(int(np.argmin(sent + met + COMPARE_COST * met / np.arange(1, overlap + 1))) + 1, 65_535)
     return shingles[order[: shortest + matches - 1]], matches
 
 
@@ -134,7 +136,7 @@ def _prefixes(width: int, similarity: int, frequencies, buckets: int):
                         prefix, needed = _prefix(shingles[first:last], table, similarity)
                         tokens.append(prefix)
                         sets.append(np.full(len(prefix), set_id, np.int64))
-                        matches.append(np.full(len(prefix), needed, np.uint8))
+                        matches.append(np.full(len(prefix), needed, np.uint16))
                 if not tokens:
                     continue
                 token, owner, needed = np.concatenate(tokens), np.concatenate(sets), np.concatenate(matches)
@@ -153,9 +155,10 @@ def _prefixes(width: int, similarity: int, frequencies, buckets: int):
 
 def _repeated(table: pa.Table) -> pa.Table:
     """The prefix shingles of a bucket that occur in two different sets or more."""
-    kinds = {"tokens": np.int64, "sets": np.int64, "matches": np.uint8}
+    kinds = {"tokens": np.int64, "sets": np.int64, "matches": np.uint16}
     rows = [(row["long"], [np.frombuffer(row[name], kind) for name, kind in kinds.items()]) for row in table.to_pylist()]
-    out = [arrays for long, arrays in rows if long]
+    # What a common shingle's other documents ask for isn't known here.
+    out = [(*arrays, np.ones(len(arrays[0]), np.uint16)) for long, arrays in rows if long]
     if short := [arrays for long, arrays in rows if not long]:
         token, owner, needed = (np.concatenate(part) for part in zip(*short, strict=True))
         order = np.argsort(token)
@@ -166,11 +169,13 @@ def _repeated(table: pa.Table) -> pa.Table:
         # A set comes from several tasks if its documents do.
         once = np.r_[True, (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])][: len(token)]
         token, owner, needed = token[once], owner[once], needed[once]
-        same = token[1:] == token[:-1]
-        keep = (np.r_[same, False] | np.r_[False, same])[: len(token)]
-        out.append((token[keep], owner[keep], needed[keep]))
-    token, owner, needed = (np.concatenate(part) for part in zip(*out, strict=True))
-    return pa.table({"token": token, "set_id": owner, "matches": needed.astype(np.int32)})
+        edges = np.flatnonzero(np.r_[True, token[1:] != token[:-1]][: len(token)])
+        counts = np.diff(np.r_[edges, len(token)])
+        least = np.repeat(np.minimum.reduceat(needed, edges), counts) if len(edges) else needed
+        keep = np.repeat(counts, counts) > 1
+        out.append((token[keep], owner[keep], needed[keep], least[keep]))
+    token, owner, needed, least = (np.concatenate(part) for part in zip(*out, strict=True))
+    return pa.table({"token": token, "set_id": owner, "matches": needed.astype(np.int32), "least": least.astype(np.int32)})
 
 
 def _full_sets(width: int):
@@ -239,21 +244,26 @@ def _links(sets: DataFrame, postings: DataFrame, similarity: int) -> DataFrame:
     """Links that join every two sets of the wanted similarity, directly or through others."""
     shared = postings.groupBy("set_id").agg(F.count("*").alias("shared"))
     best = postings.join(shared, "set_id").groupBy("token").agg(F.max(F.struct("shared", "set_id")).alias("best"))
-    hubs = postings.join(best, "token").groupBy("set_id").agg(F.max("best")["set_id"].alias("hub"))
-    hubs = stored(hubs, "hubs")
-
-    targets = hubs.select("hub").distinct().join(sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-    near = stored(hubs.join(sets, "set_id").join(targets, "hub").mapInArrow(_near_hub(similarity), "set_id long, hub long, near boolean"), "near")
+    hubs = stored(postings.join(best, "token").groupBy("set_id").agg(F.max("best")["set_id"].alias("hub")), "hubs")
 
+    # Groups with whose other members a document shares enough of its prefix.
     placed = postings.join(hubs, "set_id")
-    held = placed.groupBy("token", F.col("hub").alias("other")).agg(F.min("matches").alias("least"))
-    abroad = placed.join(held, "token").where("other < hub").groupBy("set_id", "other")
-    abroad = abroad.agg(F.count("*").alias("shared"), F.min(F.least("matches", "least")).alias("needed")).where("shared >= needed")
-    visits = stored(abroad.select("set_id", F.col("other").alias("hub")).unionByName(near.where("not near").select("set_id", "hub")), "visits")
+    held = placed.groupBy("token", F.col("hub").alias("other")).agg(F.min("matches").alias("least"), F.count("*").alias("members"))
+    met = placed.join(held, "token").where("other < hub or (other = hub and members > 1)").groupBy("set_id", "hub", "other")
+    met = met.agg(F.count("*").alias("shared"), F.min(F.least("matches", "least")).alias("needed")).where("shared >= needed")
+    met = stored(met.select("set_id", "hub", "other"), "met")
+
+    own = met.where("other = hub").select("set_id", "hub")
+    targets = own.select("hub").distinct().join(sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+    near = stored(own.join(sets, "set_id").join(targets, "hub").mapInArrow(_near_hub(similarity), "set_id long, hub long, near boolean"), "near")
+    visits = met.where("other != hub").select("set_id", F.col("other").alias("hub")).unionByName(near.where("not near").select("set_id", "hub"))
+    visits = stored(visits, "visits")
+    members = hubs.join(near.select("set_id", "near"), "set_id", "left").select("set_id", "hub", F.coalesce("near", F.lit(False)).alias("near"))
 
     # Large groups split into blocks of members and parts of visitors, and all blocks meet all parts.
     size = F.ceil(F.sum(F.size("shingles")) / GROUP_SHINGLES).cast("int")
-    members, visitors = near.join(sets, "set_id"), visits.join(sets, "set_id")
+    members = members.join(visits.select("hub").distinct(), "hub", "left_semi").join(sets, "set_id")
+    visitors = visits.join(sets, "set_id")
     cuts = members.groupBy("hub").agg(size.alias("blocks")).join(visitors.groupBy("hub").agg(size.alias("parts")), "hub")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
@@ -283,8 +293,10 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, sim
     profiles = profiles.where("doc_id is not null").select("doc_id", "n_shingles", "set_id")
 
     packed = documents.mapInArrow(_prefixes(width, similarity, frequencies, group_count(documents)), "bucket int, long boolean, tokens binary, sets binary, matches binary")
-    postings = packed.groupBy("bucket").applyInArrow(_repeated, "token long, set_id long, matches int")
+    postings = packed.groupBy("bucket").applyInArrow(_repeated, "token long, set_id long, matches int, least int")
     postings = stored(postings.distinct(), "postings")
+    enough = postings.groupBy("set_id").agg(F.count("*").alias("shared"), F.min(F.least("matches", "least")).alias("needed")).where("shared >= needed")
+    postings = stored(postings.join(enough.select("set_id"), "set_id", "left_semi").drop("least"), "postings")
 
     first = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     found = stored(first.join(postings.select("set_id").distinct(), "set_id"), "found")
