@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,7 @@ COMPARE_COST = 10
 LONG_LIST = 100_000
 """Shingles in more documents than this are known to repeat, so their documents needn't meet in one task."""
 GROUP_SHINGLES = 2_000_000
+"""Shingles of members, and of visitors, that a task compares at a time."""
 
 
 def _shingle_sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -178,12 +180,21 @@ def _repeated(table: pa.Table) -> pa.Table:
     return pa.table({"token": token, "set_id": owner, "matches": needed.astype(np.int32), "least": least.astype(np.int32)})
 
 
-def _full_sets(width: int):
+_HUB, _MEMBER, _VISITOR = 0, 1, 2
+
+
+def _deliver(width: int):
+    """The shingles of each document, once for each group that it goes to."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, shingles, bounds in _shingle_sets(batch, width):
+            for low, shingles, bounds in _shingle_sets(batch, width):
+                places = batch.column("places").slice(low, len(bounds) - 1)
+                rows = np.repeat(np.arange(len(places)), pc.list_value_length(places).to_numpy())
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(shingles.view(np.int64)))
-                yield pa.record_batch({"set_id": pa.array(_set_ids(shingles, bounds)), "shingles": lists})
+                fields = places.flatten()
+                columns = {name: fields.field(name) for name in ("hub", "block", "part", "role")}
+                yield pa.record_batch(columns | {"doc_id": batch.column("doc_id").slice(low).take(pa.array(rows)), "shingles": lists.take(pa.array(rows))})
 
     return run
 
@@ -192,39 +203,34 @@ def _similar(shared, left, right, similarity: int):
     return 100 * shared >= similarity * (left + right - shared)
 
 
-def _near_hub(similarity: int):
-    """Whether each set is similar to its hub's."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch.column("shingles"), batch.column("hub_shingles"), strict=True)
-            sets = ((np.asarray(a.values), np.asarray(b.values)) for a, b in pairs)
-            near = [bool(_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b), similarity)) for a, b in sets]
-            yield pa.record_batch({"set_id": batch.column("set_id"), "hub": batch.column("hub"), "near": pa.array(near, pa.bool_())})
-
-    return run
-
-
 def _compare_group(similarity: int):
-    """Links between the visitors of a group and its members, as few as join the same documents."""
+    """Links within a group, as few as join the same documents; members unlike their hub come with no partner.
+
+    Members meet the hub first. Those unlike it, and all visitors, then meet every member. In a
+    group without a hub only the visitors do.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        visits = np.asarray(table.column("visits"))
-        ids = table.column("set_id").to_numpy()
-        near = table.column("near").to_numpy()
+        role, ids = table.column("role").to_numpy(), table.column("doc_id").to_numpy()
         shingles = table.column("shingles").combine_chunks()
         shingles = shingles.chunk(0) if isinstance(shingles, pa.ChunkedArray) else shingles
-        sizes = np.diff(np.asarray(shingles.offsets))
         sets = [np.asarray(x.values) for x in shingles]
-        members = np.flatnonzero(~visits)
-        links: list[tuple[int, int]] = []
-        if len(members) and visits.any():
+        sizes = np.array([len(x) for x in sets])
+        hubs, members, visitors = (np.flatnonzero(role == kind) for kind in (_HUB, _MEMBER, _VISITOR))
+        links: list[tuple[int, int | None]] = []
+        label = np.arange(len(members))
+        if len(hubs):
+            hub = hubs[0]
+            shared = np.array([np.isin(sets[i], sets[hub], assume_unique=True).sum() for i in members], np.int64)
+            near = _similar(shared, sizes[members], sizes[hub], similarity)
+            links += [(int(ids[i]), int(ids[hub]) if close else None) for i, close in zip(members, near, strict=True)]
+            label[near] = -1
+            visitors = np.concatenate([visitors, members[~near]])
+        if len(members) and len(visitors):
             tokens, owners = np.concatenate([sets[i] for i in members]), np.repeat(np.arange(len(members)), sizes[members])
             order = np.argsort(tokens, kind="stable")
             tokens, owners = tokens[order], owners[order]
-            # Members similar to the hub are joined already.
-            label = np.where(near[members], -1, np.arange(len(members)))
-            for visitor in np.flatnonzero(visits):
+            for visitor in visitors:
                 low, high = np.searchsorted(tokens, sets[visitor]), np.searchsorted(tokens, sets[visitor], "right")
                 counts = high - low
                 places = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
@@ -240,8 +246,28 @@ def _compare_group(similarity: int):
     return run
 
 
-def _links(sets: DataFrame, postings: DataFrame, similarity: int) -> DataFrame:
-    """Links that join every two sets of the wanted similarity, directly or through others."""
+def _compare(documents: DataFrame, members: DataFrame, visits: DataFrame, with_hub: bool, width: int, similarity: int, group_shingles: int) -> DataFrame:
+    """Links between the members of each hub and its visitors; both are ``hub``, ``doc_id``, ``size``.
+
+    Large groups split into blocks of members and parts of visitors, and all blocks meet all parts.
+    """
+    count = F.ceil(F.sum("size") / group_shingles).cast("int")
+    cuts = members.groupBy("hub", "hub_id").agg(count.alias("blocks")).join(visits.groupBy("hub").agg(count.alias("parts")), "hub", "left").fillna(1, ["parts"])
+    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    columns = ["doc_id", "hub", "block", "part", "role"]
+    places = members.drop("hub_id").join(cuts, "hub").withColumn("block", own("blocks")).withColumn("part", spread("parts")).withColumn("role", F.lit(_MEMBER)).select(columns)
+    places = places.unionByName(visits.join(cuts, "hub").withColumn("part", own("parts")).withColumn("block", spread("blocks")).withColumn("role", F.lit(_VISITOR)).select(columns))
+    if with_hub:
+        hubs = cuts.withColumnRenamed("hub_id", "doc_id").withColumn("block", spread("blocks")).withColumn("part", spread("parts"))
+        places = places.unionByName(hubs.withColumn("role", F.lit(_HUB)).select(columns))
+    places = places.groupBy("doc_id").agg(F.collect_list(F.struct("hub", "block", "part", "role")).alias("places"))
+    delivered = documents.join(places, "doc_id").mapInArrow(_deliver(width), "hub long, block int, part int, role int, doc_id long, shingles array<long>")
+    return stored(delivered.groupBy("hub", "block", "part").applyInArrow(_compare_group(similarity), "a long, b long"), "compared")
+
+
+def _links(documents: DataFrame, first: DataFrame, postings: DataFrame, width: int, similarity: int, group_shingles: int) -> DataFrame:
+    """Links that join every two documents of the wanted similarity, directly or through others."""
     shared = postings.groupBy("set_id").agg(F.count("*").alias("shared"))
     best = postings.join(shared, "set_id").groupBy("token").agg(F.max(F.struct("shared", "set_id")).alias("best"))
     hubs = stored(postings.join(best, "token").groupBy("set_id").agg(F.max("best")["set_id"].alias("hub")), "hubs")
@@ -253,28 +279,22 @@ def _links(sets: DataFrame, postings: DataFrame, similarity: int) -> DataFrame:
     met = met.agg(F.count("*").alias("shared"), F.min(F.least("matches", "least")).alias("needed")).where("shared >= needed")
     met = stored(met.select("set_id", "hub", "other"), "met")
 
-    own = met.where("other = hub").select("set_id", "hub")
-    targets = own.select("hub").distinct().join(sets.select(F.col("set_id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-    near = stored(own.join(sets, "set_id").join(targets, "hub").mapInArrow(_near_hub(similarity), "set_id long, hub long, near boolean"), "near")
-    visits = met.where("other != hub").select("set_id", F.col("other").alias("hub")).unionByName(near.where("not near").select("set_id", "hub"))
-    visits = stored(visits, "visits")
-    members = hubs.join(near.select("set_id", "near"), "set_id", "left").select("set_id", "hub", F.coalesce("near", F.lit(False)).alias("near"))
-
-    # Large groups split into blocks of members and parts of visitors, and all blocks meet all parts.
-    size = F.ceil(F.sum(F.size("shingles")) / GROUP_SHINGLES).cast("int")
-    members = members.join(visits.select("hub").distinct(), "hub", "left_semi").join(sets, "set_id")
-    visitors = visits.join(sets, "set_id")
-    cuts = members.groupBy("hub").agg(size.alias("blocks")).join(visitors.groupBy("hub").agg(size.alias("parts")), "hub")
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
-    columns = ["hub", "block", "part", "set_id", "shingles", "near", "visits"]
-    members = members.join(cuts, "hub").withColumn("block", own("blocks")).withColumn("part", spread("parts")).withColumn("visits", F.lit(False))
-    visitors = visitors.join(cuts, "hub").withColumn("part", own("parts")).withColumn("block", spread("blocks")).withColumn("near", F.lit(False)).withColumn("visits", F.lit(True))
-    compared = members.select(columns).unionByName(visitors.select(columns)).groupBy("hub", "block", "part").applyInArrow(_compare_group(similarity), "a long, b long")
-    return near.where("near and set_id != hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).unionByName(compared)
+    hub_ids = first.select(F.col("set_id").alias("hub"), F.col("doc_id").alias("hub_id"))
+    members = hubs.join(met.select(F.col("other").alias("hub")).distinct(), "hub", "left_semi")
+    members = stored(members.join(first, "set_id").join(hub_ids, "hub").select("hub", "hub_id", "doc_id", "size"), "members")
+    visits = met.where("other != hub").join(first, "set_id").select(F.col("other").alias("hub"), "doc_id", "size")
+    compared = _compare(documents, members, visits, True, width, similarity, group_shingles)
 
+    # A member unlike its hub has met its own block only; the other blocks of large groups remain.
+    large = members.groupBy("hub").agg(F.sum("size").alias("total")).where(F.col("total") > group_shingles).select("hub")
+    members = members.join(large, "hub", "left_semi")
+    alone = members.join(compared.where("b is null").select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi").select("hub", "doc_id", "size")
+    if not alone.isEmpty():
+        compared = compared.unionByName(_compare(documents, members, alone, False, width, similarity, group_shingles))
+    return compared.where("a != b")
 
-def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: int = MIN_SIMILARITY) -> DataFrame:
+
+def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: int = MIN_SIMILARITY, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """Classes of documents linked by a Jaccard similarity of ``similarity`` hundredths or more.
 
     ``documents`` needs ``doc_id`` (unique, not null) and ``text``; further columns are ignored.
@@ -298,14 +318,8 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, sim
     enough = postings.groupBy("set_id").agg(F.count("*").alias("shared"), F.min(F.least("matches", "least")).alias("needed")).where("shared >= needed")
     postings = stored(postings.join(enough.select("set_id"), "set_id", "left_semi").drop("least"), "postings")
 
-    first = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    found = stored(first.join(postings.select("set_id").distinct(), "set_id"), "found")
-    texts = documents.join(found.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_full_sets(width), "set_id long, shingles array<long>"), "sets")
-
-    links = _links(sets, postings, similarity)
-    for end in ("a", "b"):
-        links = links.join(found.select(F.col("set_id").alias(end), F.col("first_id").alias(f"first_{end}")), end)
-    classes = connected_components(links.select("first_a", "first_b"))
-    named = first.join(classes, first["first_id"] == classes["node"], "left").select("set_id", F.coalesce("component", "first_id").alias("component_id"))
+    first = profiles.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    found = stored(first.join(postings.select("set_id").distinct(), "set_id", "left_semi"), "found")
+    classes = connected_components(_links(documents, found, postings, width, similarity, group_shingles))
+    named = first.join(classes, first["doc_id"] == classes["node"], "left").select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
     return profiles.join(named, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
