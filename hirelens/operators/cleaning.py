@@ -193,25 +193,20 @@ def standardise_skills(
             F.col("_skill_tokens"), lambda t: F.coalesce(F.try_element_at(aliases, F.lower(t)), title_case(t))
         )
         return staged.withColumn(out, canonical).drop("_skill_text", "_skill_tokens")
-    return _standardise_skills_by_join(df, dictionary, skill_tokens(F.col(column)), out)
+    return _standardise_skills_by_join(df, dictionary, column, out)
 
 
-def _standardise_skills_by_join(df: DataFrame, dictionary: DataFrame, tokens: Column, out: str) -> DataFrame:
-    """Large dictionaries: look up each token with a join, then put each
-    posting's tokens back together in order."""
-    with_id = df.withColumn("_row_id", F.monotonically_increasing_id()).withColumn("_tokens", tokens)
-    exploded = with_id.select("_row_id", F.posexplode("_tokens").alias("_pos", "_token"))
+def _standardise_skills_by_join(df: DataFrame, dictionary: DataFrame, column: str, out: str) -> DataFrame:
+    """Large dictionaries: resolve each distinct skills text once by joining its tokens to the
+    aliases, then join the names back on the text."""
+    texts = df.select(F.col(column).alias("_text")).where(F.col("_text").isNotNull()).distinct()
+    exploded = texts.select("_text", F.posexplode(skill_tokens(F.col("_text"))).alias("_pos", "_token"))
     lookup = dictionary.select(F.col("alias").alias("_alias"), F.col("skill").alias("_skill"))
-    resolved = exploded.join(lookup, F.lower(F.col("_token")) == F.col("_alias"), "left").select(
-        "_row_id", "_pos", F.coalesce(F.col("_skill"), title_case(F.col("_token"))).alias("_name")
-    )
-    regrouped = resolved.groupBy("_row_id").agg(
-        F.array_sort(F.collect_list(F.struct("_pos", "_name"))).getField("_name").alias("_names")
-    )
-    joined = with_id.join(regrouped, "_row_id", "left")
-    return joined.withColumn(out, F.coalesce(F.col("_names"), F.array().cast("array<string>"))).drop(
-        "_row_id", "_tokens", "_names"
-    )
+    resolved = exploded.join(lookup, F.lower("_token") == F.col("_alias"), "left")
+    name = F.coalesce(F.col("_skill"), title_case(F.col("_token")))
+    names = resolved.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("_pos", name.alias("_name"))))["_name"].alias("_names"))
+    joined = df.join(names, F.col(column) == F.col("_text"), "left")
+    return joined.withColumn(out, F.coalesce("_names", F.array().cast("array<string>"))).drop("_text", "_names")
 
 
 # --- salary and experience -------------------------------------------------

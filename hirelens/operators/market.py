@@ -105,8 +105,10 @@ def approx_distinct_overview(typed: DataFrame, rsd: float = 0.01) -> DataFrame:
     rows = typed.where(F.col("job_country").isNotNull()).select(
         "job_country", "company_name", F.explode(items).alias("skill")
     )
+    postings = F.count_if(F.col("skill").isNull())
     return rows.groupBy("job_country").agg(
-        F.count_if(F.col("skill").isNull()).alias("postings"),
-        F.approx_count_distinct("company_name", rsd).alias("companies"),
+        postings.alias("postings"),
+        # An estimate can exceed the truth, but no country has more employers than postings.
+        F.least(F.approx_count_distinct("company_name", rsd), postings).alias("companies"),
         F.approx_count_distinct("skill", rsd).alias("skills"),
     )

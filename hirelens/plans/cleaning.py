@@ -11,8 +11,10 @@ extra pass over the data.
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +65,17 @@ class CleaningReport:
     salary_disclosed_pct: float | None = None
 
 
+def _metrics(step: Observation) -> dict:
+    """Counts gathered at a step, zero where there are none: Spark drops a step,
+    and its counts with it, once it finds that no rows reach it."""
+    try:
+        return defaultdict(int, step.get)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "AssertionError":
+            raise
+        return defaultdict(int)
+
+
 class _Observed:
     """Observation points along the cleaning plan."""
 
@@ -72,7 +85,7 @@ class _Observed:
         self.cleaned = Observation("cleaned")
 
     def report(self) -> CleaningReport:
-        loaded, deduped, cleaned = self.loaded.get, self.deduped.get, self.cleaned.get
+        loaded, deduped, cleaned = map(_metrics, (self.loaded, self.deduped, self.cleaned))
         raw = loaded["rows"]
         unique = deduped["rows"]
         kept = cleaned["rows"]

@@ -9,7 +9,7 @@ the same stored tables.
 
 from __future__ import annotations
 
-from hirelens.functions.literals import ELEMENT_PATTERN, LIST_LITERAL_PATTERN
+from hirelens.functions.literals import PLAIN_ELEMENT_PATTERN, PLAIN_LITERAL_PATTERN
 from hirelens.functions.salary import LPA_PATTERN, PLAIN_PATTERN, THOUSANDS_PATTERN
 from hirelens.functions.text import WHITESPACE_CLASS
 from hirelens.functions.tokens import NULL_TOKENS
@@ -95,13 +95,13 @@ def skills_sql(x: str) -> str:
     """Canonical skills array; expects column ``dm``, the alias map."""
     t = strip_sql(x)
     literal = (
-        f"list_filter(list_transform(regexp_extract_all({t}, {_q(ELEMENT_PATTERN)}, 1), "
+        f"list_filter(list_transform(regexp_extract_all({t}, {_q(PLAIN_ELEMENT_PATTERN)}, 1), "
         "lambda e: CASE WHEN e <> 'None' THEN regexp_replace(e[2:-2], '\\\\(.)', '\\1', 'g') END), "
         "lambda v: v IS NOT NULL AND v <> '')"
     )
     is_literal = (
         f"starts_with({t}, '[') AND coalesce(regexp_matches(trim({t}, ' ' || chr(9) || chr(10) || chr(13) "
-        f"|| chr(12)), {_q(LIST_LITERAL_PATTERN)}), false)"
+        f"|| chr(12)), {_q(PLAIN_LITERAL_PATTERN)}), false)"
     )
     split = f"list_filter(string_split({t}, ','), lambda p: {strip_sql('p')} <> '')"
     tokens = (

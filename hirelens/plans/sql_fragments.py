@@ -8,7 +8,7 @@ that each report's SQL is self-contained.
 
 from __future__ import annotations
 
-from hirelens.functions.literals import ELEMENT_PATTERN, LIST_LITERAL_PATTERN
+from hirelens.functions.literals import PLAIN_ELEMENT_PATTERN, PLAIN_LITERAL_PATTERN
 from hirelens.sources.postings import POSTED_AT_PATTERN
 
 
@@ -23,9 +23,9 @@ TYPED_DATASET_CTE = f"""typed AS (
     CASE WHEN isnan(salary_year_avg) THEN NULL ELSE salary_year_avg END AS salary_year_avg,
     CASE WHEN isnan(salary_hour_avg) THEN NULL ELSE salary_hour_avg END AS salary_hour_avg,
     CASE WHEN coalesce(regexp_matches(trim(job_skills, ' ' || chr(9) || chr(10) || chr(13) || chr(12)),
-                                      {_q(LIST_LITERAL_PATTERN)}), false)
+                                      {_q(PLAIN_LITERAL_PATTERN)}), false)
          THEN list_filter(
-                list_transform(regexp_extract_all(job_skills, {_q(ELEMENT_PATTERN)}, 1),
+                list_transform(regexp_extract_all(job_skills, {_q(PLAIN_ELEMENT_PATTERN)}, 1),
                                lambda x: CASE WHEN x <> 'None'
                                          THEN regexp_replace(x[2:-2], '\\\\(.)', '\\1', 'g') END),
                 lambda v: v IS NOT NULL AND v <> '')

@@ -8,8 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hirelens.plans.cleaning import CLEANED_COLUMNS, Dictionaries, clean, clean_postings_job, read_cleaned_csv
-from hirelens.sources.pages import extract_job_cards, parse_page
-from hirelens.sources.postings import RAW_COLUMNS, read_postings_csv
+from hirelens.sources.pages import CARD_FIELDS, CardMarkup, extract_job_cards, parse_page
+from hirelens.sources.postings import RAW_COLUMNS, read_postings_csv, read_raw_postings
 from hirelens.sources.sinks import write_csv
 
 FIXTURE_CARD = """<li class="clearfix job-bx wht-shd-bx">
@@ -39,6 +39,42 @@ def test_fixture_card():
     }
 
 
+def _card(title: str, rest: str = "") -> str:
+    return f'<li class="clearfix job-bx wht-shd-bx">{title}{rest}'
+
+
+def test_cards_without_end_tags_stay_apart():
+    page = "<ul>" + _card("<p>no title") + _card("<h2>First</h2>") + _card("<h2>Second</h2>", '<span class="sim-posted">today</span>') + "</ul>"
+    cards = parse_page(page)
+    assert [(n, c["job_title"], c["posting_date"]) for n, c in cards] == [(2, "First", "N/A"), (3, "Second", "today")]
+
+
+def test_deep_markup_loses_no_card():
+    for tag in ("p", "b", "div"):
+        cards = parse_page(_card(f"<{tag}>" * 5000 + "<h2>Deep</h2>") + "<![CDATA[x]]><!-- <h2>")
+        assert [c["job_title"] for _, c in cards] == ["Deep"]
+    assert parse_page(_card("<script>'<h2>no</h2>'</script>")) == []
+
+
+def test_markup_of_another_portal():
+    # A made-up portal with table rows as cards and one element for each skill.
+    selectors = dict.fromkeys(CARD_FIELDS, "") | {"card": "tr.job", "job_title": "td.t", "link": "a.go", "required_skills": "em.s", "job_description": "td.d"}
+    page = '<table><tr class="job x"><td class="t">A<td class="d">one <b>two</b><td><em class="s">sql</em><em class="s"> </em><em class="s">r, go</em><a class="go" href=" /1 ">x</a><tr class="job"><td class="d">none</table>'
+    ((number, card),) = parse_page(page, CardMarkup.from_selectors(selectors))
+    assert (number, card["job_title"], card["job_description"], card["required_skills"], card["source_url"], card["salary"]) == (1, "A", "one two", "sql, r, go", "/1", "N/A")
+
+
+def test_empty_postings_and_pages_without_cards(spark, tiny):
+    from hirelens.plans.extraction import pages_to_dashboard_job
+
+    d = Dictionaries.load(spark, tiny)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    report = clean_postings_job(spark.read.parquet(f"{tiny}/raw_postings.parquet").limit(0), d, f"{folder}/none")
+    assert (report.raw_rows, report.cleaned_rows, report.duplicate_rows, report.untitled_rows) == (0, 0, 0, 0)
+    pages = spark.createDataFrame([(1, "<p>nothing"), (2, None)], "page_id bigint, html string")
+    assert pages_to_dashboard_job(spark, pages, d, f"{folder}/run", "p", "2024-01-01").count() == 0
+
+
 def _render(card: dict) -> str:
     e = html.escape
     return (
@@ -115,7 +151,7 @@ def test_cleaned_csv_reads_back_typed(spark, tiny):
     direct = clean(raw, d)
     assert back.count() == direct.count() == report.cleaned_rows
     assert report.raw_rows == raw.count()
-    assert report.duplicate_rows == raw.count() - raw.dropDuplicates().count() or report.duplicate_rows >= 0
+    assert report.duplicate_rows == raw.count() - read_raw_postings(raw).dropDuplicates().count()
     tokens = {"", "N/A"}
     expected = [tuple(None if v in tokens else v for v in r) for r in direct.collect()]
     got = [tuple(r) for r in back.collect()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.operators.cleaning import standardise_skills
 from hirelens.functions.levels import level_from_experience, level_from_title
 from hirelens.functions.literals import decode_skill_list
 from hirelens.functions.salary import parse_salary_usd, salary_band
@@ -253,3 +254,21 @@ def test_locations_can_require_whole_words(spark, sf001, max_inline):
     assert {r.location: r.city for r in out.collect()} == {
         "Las Vegas": "Las Vegas", "LA, California": "Los Angeles", "Lagos": "Lagos", "la": "Los Angeles"
     }
+
+
+def test_long_and_escaped_skill_lists(spark):
+    # Made-up lists: very long ones, malformed ones and every kind of escape.
+    long_text, broken = "['" + "x" * 200_000 + "']", "['" + "x" * 200_000
+    many = "[" + ", ".join(["'sql'"] * 50_000) + "]"
+    escaped = r"['power\xa0bi', 'a\nb', 'it\'s', 'c\\d', '\u00e9', None, '']"
+    rows = spark.createDataFrame([(1, long_text), (2, broken), (3, many), (4, escaped)], "id int, text string")
+    got = {r.id: r.skills for r in rows.select("id", decode_skill_list(F.col("text")).alias("skills")).collect()}
+    assert [len(got[k]) for k in (1, 2, 3)] == [1, 0, 50_000]
+    assert got[4] == ["power\xa0bi", "a\nb", "it's", "c\\d", "\u00e9"]
+
+
+def test_large_dictionaries_give_the_same_skills(spark):
+    aliases = spark.createDataFrame([("sql", "SQL"), ("py", "Python")], "alias string, skill string")
+    rows = spark.createDataFrame([("sql, py",), ("sql, py",), ("['py', 'go']",), (None,), ("",)], "required_skills string")
+    inline, joined = (standardise_skills(rows, aliases, max_inline=n).select("required_skills", "skills").collect() for n in (10, 0))
+    assert sorted(inline, key=repr) == sorted(joined, key=repr)
