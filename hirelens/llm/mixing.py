@@ -111,7 +111,8 @@ def mix_sources(documents: DataFrame, sources: str = "sources", weights: Sequenc
     ``targets``, the words wanted from each of its sources. Reruns choose alike.
 
     A null source is a source of its own. Null, empty and blank texts have no words and aren't
-    used. An empty table gives no rows. The distinct sets of sources must fit the driver.
+    used. A source falls short where one document is longer than all that is wanted from it and
+    holds most of its words. An empty table gives no rows. The distinct sets of sources must fit the driver.
     """
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.sort_array(F.array_distinct(sources)).alias("sources"), words.alias("size"))
