@@ -143,7 +143,7 @@ def _solve_configurations(counts: np.ndarray, step: float) -> list[tuple[float,
     return [(amount, Counter(dict(key))) for key, amount in used.items()]
 
 
-def plan_sequences(counts: np.ndarray, step: float = 0.5) -> list[tuple[int, Counter]]:
+def plan_sequences(counts: np.ndarray, step: float | None = None) -> list[tuple[int, Counter]]:
     """How many sequences to fill with which lengths: ``counts[k]`` pieces have length k.
 
     Covers every piece exactly once. The configurations of the linear program are used a whole
@@ -151,6 +151,8 @@ def plan_sequences(counts: np.ndarray, step: float = 0.5) -> list[tuple[int, Cou
     piece that still fits.
     """
     capacity = len(counts) - 1
+    # Small steps solve more closely; with few lengths they are cheap.
+    step = step or min(0.5, capacity / 2048)
     left = counts.copy()
     plan = [(int(left[capacity]), Counter({capacity: 1}))] if left[capacity] else []
     left[capacity] = 0
