@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.functions.numeric import percent, round_half_even
@@ -24,34 +24,30 @@ def attach_category(df: DataFrame, dictionary: DataFrame, key: str = "skill", ou
     return joined.withColumn(out, F.coalesce(F.col("_cat"), F.lit("Other"))).drop("_ckey", "_cat")
 
 
-def cleaned_mentions(cleaned: DataFrame, dictionary: DataFrame, markers: bool = False) -> DataFrame:
+def cleaned_mentions(cleaned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per skill of each cleaned posting's skills text, standardised
-    again; the placeholder 'Not Listed' counts as a skill. With ``markers``
-    each posting also gives one row with a null skill."""
+    again; the placeholder 'Not Listed' counts as a skill."""
     std = standardise_skills(cleaned.select("required_skills", "salary_usd"), dictionary, out="_skills")
-    items = F.concat(F.col("_skills"), F.array(F.lit(None).cast("string"))) if markers else F.col("_skills")
-    return std.select(F.explode(items).alias("skill"), "salary_usd")
+    return std.select(F.explode("_skills").alias("skill"), "salary_usd")
 
 
 def skill_demand(cleaned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Mentions, mean salary (2 dp), share of cleaned postings (2 dp) and
     category per skill.
 
-    The posting total travels as marker rows through the same aggregation,
-    so the cleaned postings are computed once; the total is then summed
-    over the aggregated rows (one per skill).
+    The posting total is a scalar subquery: counting needs none of the cleaning
+    rules but the title's, and it spares a window over all skills.
     """
-    per_skill = cleaned_mentions(cleaned, dictionary, markers=True).groupBy("skill").agg(
+    total = cleaned.select(F.count(F.lit(1))).scalar()
+    per_skill = cleaned_mentions(cleaned, dictionary).groupBy("skill").agg(
         F.count(F.lit(1)).alias("job_count"), F.avg("salary_usd").alias("_avg")
     )
-    total = F.sum(F.when(F.col("skill").isNull(), F.col("job_count"))).over(Window.partitionBy())
-    counted = per_skill.withColumn("_total", total).where(F.col("skill").isNotNull())
-    with_cat = attach_category(counted, dictionary, out="skill_category")
+    with_cat = attach_category(per_skill, dictionary, out="skill_category")
     return with_cat.select(
         "skill",
         "job_count",
         round_half_even(F.col("_avg"), 2).alias("avg_salary_usd"),
-        round_half_even(percent(F.col("job_count"), F.col("_total")), 2).alias("pct_of_jobs"),
+        round_half_even(percent(F.col("job_count"), total), 2).alias("pct_of_jobs"),
         "skill_category",
     )
 

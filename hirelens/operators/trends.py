@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.numeric import percent
 from hirelens.operators.ranking import rank_all, top_k
+from hirelens.operators.skill_reports import skill_summary
 
 SKILLS = "job_skills"
 # English month abbreviations, January first.
@@ -122,6 +123,35 @@ def skill_net_growth(shares: DataFrame) -> DataFrame:
     return per_skill.select("skill", "first_pct", "last_pct", growth.alias("net_growth"))
 
 
+def skill_summary_growth(segment: DataFrame, grain: str = MONTH_OF_YEAR) -> DataFrame:
+    """The ranked skill summary with every skill's ``net_growth``: the change of
+    its share of postings from the first month to the last, in % of the first.
+    Null for skills that the first month doesn't mention.
+
+    Only the first and last month's mentions are counted, so no grid of months
+    and skills is built.
+    """
+    dated = segment.where(F.col("job_posted_date").isNotNull()).withColumn("month_no", _month_no(grain))
+    months = dated.groupBy("month_no").agg(F.count(F.lit(1)).alias("n"))
+    ends = months.agg(
+        F.struct(
+            F.min("month_no").alias("first"), F.min_by("n", "month_no").alias("first_n"),
+            F.max("month_no").alias("last"), F.max_by("n", "month_no").alias("last_n"),
+        )
+    ).scalar()
+    in_ends = dated.select("month_no", SKILLS, ends.alias("ends")).where(F.col("month_no").isin(F.col("ends.first"), F.col("ends.last")))
+    rows = in_ends.select("month_no", "ends", F.explode(SKILLS).alias("skill"))
+    per_skill = rows.groupBy("skill", "ends").agg(
+        F.count_if(F.col("month_no") == F.col("ends.first")).alias("first"),
+        F.count_if(F.col("month_no") == F.col("ends.last")).alias("last"),
+    )
+    first, last = percent(F.col("first"), F.col("ends.first_n")), percent(F.col("last"), F.col("ends.last_n"))
+    growth = per_skill.select("skill", F.when(first != 0, (last - first) / first * 100.0).alias("net_growth"))
+    return skill_summary(segment).join(growth, "skill", "left").select(
+        "rank", "skill", "job_count", "pct_of_postings", "median_salary", "salary_count", "net_growth"
+    )
+
+
 def skill_movers(growth: DataFrame, k: int = 3) -> DataFrame:
     """Up to ``k`` risers (growth > 0, largest first) and ``k`` fallers
     (growth < 0, largest drop first)."""

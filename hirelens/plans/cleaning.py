@@ -152,9 +152,13 @@ def clean(raw: DataFrame, d: Dictionaries, observed: _Observed | None = None) ->
 
 def clean_postings_job(raw: DataFrame, d: Dictionaries, output_path: str) -> CleaningReport:
     """Clean ``raw``, write the cleaned postings as CSV to ``output_path``
-    (overwriting) and return the counts observed during the write."""
+    (overwriting) and return the counts observed during the write.
+
+    De-duplication has dealt the rows by their content; ordering each part as
+    well makes a rerun write the same files.
+    """
     observed = _Observed()
-    write_csv(clean(raw, d, observed), output_path)
+    write_csv(clean(raw, d, observed).sortWithinPartitions(*CLEANED_COLUMNS), output_path)
     report = observed.report()
     log.info(
         "cleaned postings: %d raw rows, %d duplicates removed, %d untitled rows dropped, "

@@ -23,6 +23,9 @@ from hirelens.plans.sql_fragments import (
     round_even_sql,
     title_level_sql,
 )
+from hirelens.plans.workspace import run_folder
+from hirelens.sources.postings import read_postings_csv
+from hirelens.sources.sinks import write_csv
 from hirelens.sources.tables import DATASET_POSTINGS, SKILL_FAMILIES, load_table
 
 US = "United States"
@@ -36,6 +39,14 @@ def _us(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_dataset(spark, data_dir).where(F.col("job_country") == US)
 
 
+def _exported(report: DataFrame, name: str) -> DataFrame:
+    """Write ``report`` as CSV under a fresh run folder; its rows as written."""
+    folder = run_folder(report.sparkSession, name)
+    write_csv(report, folder)
+    text = read_postings_csv(report.sparkSession, folder, columns=report.columns, tokens=False)
+    return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in report.schema])
+
+
 def _with(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
@@ -333,6 +344,11 @@ def skill_role_city_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_reports.skill_role_city_export(_us(spark, data_dir))
 
 
+def export_skill_role_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The skill, role and location report written as CSV, in that order, for BI tools."""
+    return _exported(skill_role_city_export(spark, data_dir).orderBy("skill", "role", "city"), "skill_role_city_export")
+
+
 SKILL_ROLE_CITY_EXPORT_SQL = _T + f""", m AS (SELECT unnest(job_skills) AS skill, job_title_short AS role,
   job_location AS city, job_title, salary_year_avg FROM typed WHERE job_country = 'United States')
 SELECT skill, role, city, count(job_title) AS job_count, {round_even_sql('avg(salary_year_avg)', 0)} AS avg_salary
@@ -372,6 +388,11 @@ def skill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return skill_reports.skill_summary(_segment(spark, data_dir))
 
 
+def export_skill_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked skill summary written as CSV, best rank first."""
+    return _exported(skill_summary(spark, data_dir).orderBy("rank"), "skill_summary")
+
+
 SKILL_SUMMARY_SQL = _S + f""", m AS (SELECT unnest(job_skills) AS skill, salary_year_avg FROM segment),
 a AS (SELECT skill, count(*) AS job_count, count(salary_year_avg) AS salary_count,
              median(salary_year_avg) AS med FROM m GROUP BY skill)
@@ -448,6 +469,26 @@ growth AS (SELECT skill, first_pct, last_pct,
 SKILL_NET_GROWTH_SQL = _S + _share_sql(10) + _NET_GROWTH + "SELECT * FROM growth"
 
 
+def export_skill_summary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranked skill summary with each skill's net growth, written as CSV."""
+    return _exported(trends.skill_summary_growth(_segment(spark, data_dir)).orderBy("rank"), "skill_summary_growth")
+
+
+SKILL_SUMMARY_GROWTH_SQL = _S + f""", m AS (SELECT unnest(job_skills) AS skill, salary_year_avg,
+  month(job_posted_date) AS month_no FROM segment),
+pm AS (SELECT month(job_posted_date) AS month_no, count(*) AS n FROM segment WHERE job_posted_date IS NOT NULL GROUP BY ALL),
+ends AS (SELECT min(month_no) AS m1, arg_min(n, month_no) AS n1, max(month_no) AS m2, arg_max(n, month_no) AS n2 FROM pm),
+a AS (SELECT skill, count(*) AS job_count, count(salary_year_avg) AS salary_count, median(salary_year_avg) AS med,
+             {pct_sql('count(*) FILTER (month_no = m1)', 'any_value(n1)')} AS first_pct,
+             {pct_sql('count(*) FILTER (month_no = m2)', 'any_value(n2)')} AS last_pct
+      FROM m, ends GROUP BY skill)
+SELECT CAST(row_number() OVER (ORDER BY job_count DESC, skill) AS INTEGER) AS rank, skill, job_count,
+  {round_even_sql(pct_sql('job_count', '(SELECT count(*) FROM segment)'), 1)} AS pct_of_postings,
+  {round_even_sql('med', 0)} AS median_salary, salary_count,
+  CASE WHEN first_pct <> 0 THEN (last_pct - first_pct) / first_pct * 100.0 END AS net_growth
+FROM a"""
+
+
 def skill_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three fastest-rising and three fastest-falling skills."""
     return trends.skill_movers(trends.skill_net_growth(_top10_share(spark, data_dir)))

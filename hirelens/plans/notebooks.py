@@ -1,9 +1,9 @@
 """The two analysis jobs: exploratory market analysis and skill trends.
 
-Both decode the stored dataset once and checkpoint the decoded rows to the
-shared checkpoint folder, so each of their many reports scans the decoded
-columns instead of re-parsing skill lists and dates, and a lost executor
-costs no re-decoding. Every report is written as its own Parquet table
+Both decode the stored dataset once and write the decoded rows as Parquet to
+the shared folder, so each of their many reports scans only the decoded columns
+and rows it needs instead of re-parsing skill lists and dates, and a lost
+executor costs no re-decoding. Every report is written as its own Parquet table
 under the job's output folder, so no report passes through the driver, and
 the job ends by writing its export file.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,14 +45,11 @@ def write_reports(reports: dict, folder: str) -> dict:
     return paths
 
 
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded dataset, written once to the checkpoint folder when the
-    cluster names one (cutting the lineage, so a lost executor costs no
-    re-decoding), else kept in memory and on local disk."""
-    typed = typed_dataset(spark, data_dir)
-    if spark.sparkContext.getCheckpointDir():
-        return typed.checkpoint(eager=True)
-    return typed.persist(StorageLevel.MEMORY_AND_DISK)
+def decoded_dataset(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The decoded dataset, written once to ``folder/decoded`` and read from there."""
+    path = f"{folder}/decoded"
+    typed_dataset(spark, data_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def exploratory_job(typed: DataFrame, folder: str) -> NotebookResult:
@@ -129,12 +125,12 @@ def skill_trends_job(typed: DataFrame, families: DataFrame, folder: str) -> Note
 
 def exploratory_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploratory analysis job; returns the skill-role-city export rows."""
-    typed = _decoded(spark, data_dir)
-    return exploratory_job(typed, run_folder(spark, "exploratory_notebook")).main
+    folder = run_folder(spark, "exploratory_notebook")
+    return exploratory_job(decoded_dataset(spark, data_dir, folder), folder).main
 
 
 def skill_trends_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill trends job; returns the ranked skill summary rows."""
-    typed = _decoded(spark, data_dir)
+    folder = run_folder(spark, "skill_trends_notebook")
     families = load_table(spark, data_dir, SKILL_FAMILIES)
-    return skill_trends_job(typed, families, run_folder(spark, "skill_trends_notebook")).main
+    return skill_trends_job(decoded_dataset(spark, data_dir, folder), families, folder).main
