@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.levels import NOT_SPECIFIED, level_from_experience
 from hirelens.functions.literals import is_list_literal, literal_strings
 from hirelens.functions.lookups import MAX_INLINE_ENTRIES, collect_bounded, literal_map, longest_prefix_case
+from hirelens.functions.numeric import percent
 from hirelens.functions.salary import parse_salary_usd, salary_band, salary_text
 from hirelens.functions.text import collapse_whitespace, strip, strip_lower, title_case
 from hirelens.sources.postings import RAW_COLUMNS
@@ -265,3 +266,24 @@ def missing_profile(df: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c in columns])
     return counts.select(F.explode(rows).alias("r")).select("r.*").where(F.col("missing") > 0)
+
+
+def dictionary_gaps(postings: DataFrame, skills: DataFrame, aliases: DataFrame, countries: DataFrame) -> DataFrame:
+    """Skills and cities of ``postings`` that the dictionaries don't know: ``kind`` ('skill' or
+    'city'), ``term``, the number of ``postings`` with it and their ``pct`` of all rows.
+
+    Skills are compared in lower case; cities are those that :func:`normalise_locations` gives.
+    """
+    located = normalise_locations(postings.select("location", "required_skills"), aliases, "location", "_city")
+    asked = F.array_distinct(F.transform(skill_tokens(F.col("required_skills")), lambda t: F.lower(t)))
+    terms = F.concat(
+        F.transform(asked, lambda t: F.struct(F.lit("skill").alias("kind"), t.alias("term"))),
+        F.array(F.struct(F.lit("city").alias("kind"), F.col("_city").alias("term"))),
+    )
+    found = located.select(F.explode(terms).alias("t")).select("t.*").where(~F.col("term").isin("", UNKNOWN))
+    counts = found.groupBy("kind", "term").agg(F.count(F.lit(1)).alias("postings"))
+    known = skills.select(F.lit("skill").alias("kind"), F.col("alias").alias("term")).unionByName(
+        countries.select(F.lit("city").alias("kind"), F.col("city").alias("term"))
+    )
+    total = postings.agg(F.count(F.lit(1))).scalar()
+    return counts.join(known, ["kind", "term"], "left_anti").withColumn("pct", percent(F.col("postings"), total))

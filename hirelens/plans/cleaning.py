@@ -18,6 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.functions.dates import posted_on
 from hirelens.operators import cleaning as ops
 from hirelens.plans.workspace import run_folder
 from hirelens.sources.postings import RAW_COLUMNS, conform_schema, read_postings_csv, read_raw_postings
@@ -293,6 +294,19 @@ def clean_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed_cleaned(read_postings_csv(spark, folder, columns=CLEANED_COLUMNS, tokens=False))
 
 
+def dictionary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skills and cities of both scraped sources that the dictionaries lack, with the postings affected."""
+    d = Dictionaries.load(spark, data_dir)
+    both = conform_schema(_raw(spark, data_dir)).unionByName(conform_feed(spark, data_dir))
+    return ops.dictionary_gaps(ops.dedupe(read_raw_postings(both)), d.skills, d.city_aliases, d.city_countries)
+
+
+def resolve_posting_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar day on which each scraped posting was posted, from its age when scraped."""
+    days = posted_on(F.col("posting_date"), F.col("scraped_date"))
+    return read_raw(spark, data_dir).select("posting_date", "scraped_date", days.alias("posted_on"))
+
+
 def read_cleaned_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned postings written as CSV and read back with typed numbers."""
     d = Dictionaries.load(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.levels import level_from_title as title_level
 from hirelens.operators import dataset as ds
-from hirelens.operators import market, salaries, skill_reports, trends
+from hirelens.operators import market, salaries, skill_reports, skill_sets, trends
 from hirelens.plans.dashboard import adapted_dataset, typed_dataset
 from hirelens.plans.sql_fragments import (
     SEGMENT_CTE,
@@ -544,3 +544,10 @@ c AS (SELECT coalesce(f.family, 'Other') AS category, count(*) AS mentions, coun
       FROM m LEFT JOIN skill_families f ON f.skill = lower(m.skill) GROUP BY 1)
 SELECT category, mentions, CAST(mentions AS DOUBLE) / CAST(sum(mentions) OVER () AS DOUBLE) * 100.0 AS pct_of_mentions,
        salary_count, median_salary FROM c"""
+
+
+def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of skills that at least 1% of a role's postings, and ten of them, list together."""
+    folder = run_folder(spark, "frequent_skill_sets")
+    skill_sets.skill_baskets(typed_dataset(spark, data_dir)).write.parquet(folder)
+    return skill_sets.frequent_skill_sets(spark.read.parquet(folder))
