@@ -20,7 +20,8 @@ from hirelens.llm.staging import stored
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
-HASH_BUCKETS = 64
+BUCKET_ROWS = 100_000
+"""Documents of one source whose words are summed in order by one task, on average."""
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -118,7 +119,8 @@ def mix_sources(documents: DataFrame, sources: str = "sources", weights: Sequenc
     sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.sort_array(F.array_distinct(sources)).alias("sources"), words.alias("size"))
     sized = stored(sized, "sized")
 
-    patterns = {tuple(row["sources"]): row["size"] for row in sized.groupBy("sources").agg(F.sum("size").alias("size")).collect()}
+    found = sized.groupBy("sources").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
+    patterns = {tuple(row["sources"]): row["size"] for row in found}
     if not patterns:
         return sized.select("doc_id", "sources", "size", F.lit(0).alias("repeats"), F.array().cast("array<double>").alias("targets"))
     sizes: dict[str | None, int] = {}
@@ -132,20 +134,25 @@ def mix_sources(documents: DataFrame, sources: str = "sources", weights: Sequenc
     plan = [(list(p), *(divmod(taken[p], size) if size else (0, 0)), [targets[source] for source in p]) for p, size in patterns.items()]
     plan = documents.sparkSession.createDataFrame(plan, "sources array<string>, base long, rest long, targets array<double>")
     plan = plan.withColumn("pattern", F.to_json(F.struct("sources"), {"ignoreNullFields": "false"})).drop("sources")
-    chosen = sized.withColumn("pattern", F.to_json(F.struct("sources"), {"ignoreNullFields": "false"})).join(plan, "pattern")
-    return _choose(chosen, seed).select("doc_id", "sources", "size", "repeats", "targets")
+    chosen = sized.withColumn("pattern", F.to_json(F.struct("sources"), {"ignoreNullFields": "false"}))
+    # The plan was made on the driver, so it is small enough for every executor; a shuffle by
+    # pattern would put all documents of a large source into one task.
+    chosen = chosen.join(F.broadcast(plan), "pattern")
+    bits = (max(row["rows"] for row in found) // BUCKET_ROWS).bit_length() + 3
+    return _choose(chosen, seed, bits).select("doc_id", "sources", "size", "repeats", "targets")
 
 
-def _choose(documents: DataFrame, seed: int) -> DataFrame:
+def _choose(documents: DataFrame, seed: int, bits: int) -> DataFrame:
     """Add ``repeats``: ``base``, and one more for documents that together have nearly ``rest`` words.
 
     Each size class of a pattern gives its share in the order of a seeded hash, so that long and
     short documents are used alike. What is missing then is filled with the next, the longest and the
-    shortest unused document of each class, long classes first.
+    shortest unused document of each class, long classes first. The order is summed in 2 ** ``bits``
+    ranges of the hash, whose number changes no result.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
     documents = documents.withColumn("class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
-    documents = documents.withColumn("order", order).withColumn("bucket", F.pmod(order, F.lit(HASH_BUCKETS)))
+    documents = documents.withColumn("order", order).withColumn("bucket", F.shiftright(order, 64 - bits))
     group = ["pattern", "class"]
     sums = documents.groupBy(*group, "bucket").agg(F.sum("size").alias("words"))
     before = sums.select(*group, "bucket", (F.sum("words").over(Window.partitionBy(*group).orderBy("bucket")) - F.col("words")).alias("before"), F.sum("words").over(Window.partitionBy(*group)).alias("class_words"), F.sum("words").over(Window.partitionBy("pattern")).alias("all_words"))
