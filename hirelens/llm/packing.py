@@ -4,8 +4,8 @@ Documents longer than a sequence are cut into full pieces and a shorter first
 one. Which lengths share a sequence follows from the histogram of lengths alone:
 a linear program over configurations (sets of lengths that fit one sequence) is
 solved by multiplicative weights, where each round prices the lengths and finds
-the best configuration by a knapsack dynamic program. The rounded solution is a
-short table of runs; every piece then finds its sequence by its rank among the
+the best configuration by a knapsack dynamic program. Its rounded solution, or the
+longest-first packing where that needs fewer sequences, is a short table of runs; every piece then finds its sequence by its rank among the
 pieces of its length, wherever it is stored.
 """
 
@@ -29,6 +29,8 @@ from hirelens.llm.staging import stored
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
+STEP = 0.125
+"""Share of its scarcest length that a configuration takes in a round, whatever the sequence length."""
 CACHED_SEGMENTS = 500_000
 """Encoded segments that a Python worker keeps, some 100 MB."""
 
@@ -131,7 +133,7 @@ def _solve_configurations(counts: np.ndarray, step: float) -> list[tuple[float,
     covered = np.zeros(len(counts))
     lengths = np.arange(len(counts))
     used: dict[frozenset, float] = {}
-    while (left := wanted & (covered < 1)).any() and len(used) < 4 * len(counts):
+    while (left := wanted & (covered < 1)).any():
         # A length's price falls as it is covered; a full one is worth nothing any more.
         prices = np.where(left, lengths * np.exp(-covered), 0)
         configuration = _best_configuration(prices)
@@ -143,27 +145,9 @@ def _solve_configurations(counts: np.ndarray, step: float) -> list[tuple[float,
     return [(amount, Counter(dict(key))) for key, amount in used.items()]
 
 
-def plan_sequences(counts: np.ndarray, step: float | None = None) -> list[tuple[int, Counter]]:
-    """How many sequences to fill with which lengths: ``counts[k]`` pieces have length k.
-
-    Covers every piece exactly once. The configurations of the linear program are used a whole
-    number of times; what rounding leaves is packed longest first, each time with the longest
-    piece that still fits.
-    """
-    capacity = len(counts) - 1
-    # Small steps solve more closely; with few lengths they are cheap.
-    step = step or min(0.5, capacity / 2048)
-    left = counts.copy()
-    plan = [(int(left[capacity]), Counter({capacity: 1}))] if left[capacity] else []
-    left[capacity] = 0
-    if left.any():
-        solution = _solve_configurations(left.astype(float), step)
-        for amount, configuration in sorted(solution, key=lambda x: (-x[0], sorted(x[1].items()))):
-            times = int(min(round(amount), *(left[k] // n for k, n in configuration.items())))
-            if times and sum(k * n for k, n in configuration.items()) == capacity:
-                plan.append((times, configuration))
-                for k, n in configuration.items():
-                    left[k] -= times * n
+def _longest_first(counts: np.ndarray) -> list[tuple[int, Counter]]:
+    """Fill sequences longest piece first, each time with the longest piece that still fits."""
+    capacity, left, plan = len(counts) - 1, counts.copy(), []
     present = np.flatnonzero(left).tolist()
     while present:
         configuration, room, at = Counter(), capacity, len(present)
@@ -182,6 +166,36 @@ def plan_sequences(counts: np.ndarray, step: float | None = None) -> list[tuple[
     return plan
 
 
+def _sequences(plan: list[tuple[int, Counter]]) -> int:
+    return sum(times for times, _ in plan)
+
+
+def plan_sequences(counts: np.ndarray, step: float = STEP) -> list[tuple[int, Counter]]:
+    """How many sequences to fill with which lengths: ``counts[k]`` pieces have length k.
+
+    Covers every piece exactly once. The configurations of the linear program are used a whole
+    number of times; what rounding leaves is packed longest first. Where packing all pieces longest
+    first needs fewer sequences, that is the plan; where it leaves less than one sequence empty,
+    nothing can be better and the program isn't solved.
+    """
+    capacity = len(counts) - 1
+    simple = _longest_first(counts)
+    if _sequences(simple) * capacity - int((counts * np.arange(capacity + 1)).sum()) < capacity:
+        return simple
+    left = counts.copy()
+    plan = [(int(left[capacity]), Counter({capacity: 1}))] if left[capacity] else []
+    left[capacity] = 0
+    solution = _solve_configurations(left.astype(float), step)
+    for amount, configuration in sorted(solution, key=lambda x: (-x[0], sorted(x[1].items()))):
+        times = int(min(round(amount), *(left[k] // n for k, n in configuration.items())))
+        if times and sum(k * n for k, n in configuration.items()) == capacity:
+            plan.append((times, configuration))
+            for k, n in configuration.items():
+                left[k] -= times * n
+    plan += _longest_first(left)
+    return plan if _sequences(plan) <= _sequences(simple) else simple
+
+
 def _runs(plan: list[tuple[int, Counter]], capacity: int) -> pd.DataFrame:
     """For each length, runs of ranks: the sequence of the first rank (one more for each further) and the offset."""
     rank, sequence, rows = [0] * (capacity + 1), 0, []

@@ -132,6 +132,12 @@ def test_sequences_are_nearly_full(shape, waste):
     assert sum(times for times, _ in plan) <= (1 + waste) * (counts * np.arange(257)).sum() / 256
 
 
+def test_partners_are_kept_for_long_pieces():
+    counts = np.zeros(1025, np.int64)
+    counts[[256, 768]] = 8000
+    assert plan_sequences(counts) == [(8000, Counter({768: 1, 256: 1}))]
+
+
 def test_token_counts_equal_the_library(documents, texts):
     from sentencepiece import SentencePieceProcessor
 
