@@ -13,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -112,8 +113,8 @@ def mix_sources(documents: DataFrame, sources: str = "sources", weights: Sequenc
     ``targets``, the words wanted from each of its sources. Reruns choose alike.
 
     A null source is a source of its own. Null, empty and blank texts have no words and aren't
-    used. A source falls short where one document is longer than all that is wanted from it and
-    holds most of its words. An empty table gives no rows. The distinct sets of sources must fit the driver.
+    used. The words taken from a set of sources fall short by less than its shortest document that
+    could be used once more. An empty table gives no rows. The distinct sets of sources must fit the driver.
     """
     words = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     sized = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.sort_array(F.array_distinct(sources)).alias("sources"), words.alias("size"))
@@ -146,9 +147,9 @@ def _choose(documents: DataFrame, seed: int, bits: int) -> DataFrame:
     """Add ``repeats``: ``base``, and one more for documents that together have nearly ``rest`` words.
 
     Each size class of a pattern gives its share in the order of a seeded hash, so that long and
-    short documents are used alike. What is missing then is filled with the next, the longest and the
-    shortest unused document of each class, long classes first. The order is summed in 2 ** ``bits``
-    ranges of the hash, whose number changes no result.
+    short documents are used alike. What is missing then is filled from all unused documents, long
+    ones first, until none of them fits. The order is summed in 2 ** ``bits`` ranges of the hash,
+    whose number changes no result.
     """
     order = F.xxhash64("doc_id", F.lit(seed))
     documents = documents.withColumn("class", F.floor(F.log2(F.greatest("size", F.lit(1)))).cast("int"))
@@ -161,20 +162,32 @@ def _choose(documents: DataFrame, seed: int, bits: int) -> DataFrame:
     placed = placed.withColumn("upto", F.col("before") + F.col("within"))
     placed = placed.withColumn("extra", (F.col("size") > 0) & (F.col("upto") <= F.col("rest") * (F.col("class_words") / F.col("all_words"))))
 
-    spare = ~F.col("extra") & (F.col("size") > 0)
-    found = placed.groupBy(*group).agg(
-        F.first("rest").alias("rest"), F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0)).alias("words"),
-        F.min(F.when(spare, F.struct("upto", "doc_id", "size"))).alias("next"),
-        F.max(F.when(spare, F.struct("size", "doc_id"))).alias("longest"), F.min(F.when(spare, F.struct("size", "doc_id"))).alias("shortest"),
-    ).collect()
-    missing: dict[str, int] = {}
-    for row in found:
-        missing[row["pattern"]] = missing.get(row["pattern"], row["rest"]) - row["words"]
-    added: set[int] = set()
-    for row in sorted(found, key=lambda row: (row["pattern"], -row["class"])):
-        for spared in filter(None, (row["next"], row["longest"], row["shortest"])):
-            if spared["size"] <= missing[row["pattern"]] and spared["doc_id"] not in added:
-                missing[row["pattern"]] -= spared["size"]
-                added.add(spared["doc_id"])
-    one_more = F.col("extra") | F.col("doc_id").isin(sorted(added))
-    return placed.withColumn("repeats", (F.col("base") + F.when(one_more & (F.col("rest") > 0), 1).otherwise(0)).cast("int"))
+    placed = stored(placed.drop("within", "before", "upto", "class_words", "all_words"), "placed")
+
+    missing = placed.groupBy("pattern").agg((F.first("rest") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("missing"))
+    spare = placed.where(~F.col("extra") & (F.col("size") > 0)).join(F.broadcast(missing), "pattern").where("size <= missing")
+    counts = spare.groupBy("pattern", "size", "bucket").agg(F.count("*").alias("count"), F.first("missing").alias("missing"))
+    sizes = counts.groupBy("pattern", "size").agg(F.sum("count").alias("count"), F.first("missing").alias("missing"))
+    wanted = stored(sizes.groupBy("pattern").applyInPandas(_fill, "pattern string, size long, wanted long"), "wanted")
+
+    # A row for each size that is used, so small enough for every executor. The last document
+    # used of a size tells the others, as they are used in the order of the hash.
+    earlier = F.sum("count").over(Window.partitionBy("pattern", "size").orderBy("bucket")) - F.col("count")
+    starts = counts.join(F.broadcast(wanted), ["pattern", "size"]).select("pattern", "size", "bucket", "wanted", earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy("pattern", "size", "bucket").orderBy("order", "doc_id"))
+    ranked = spare.join(F.broadcast(starts.where("earlier < wanted")), ["pattern", "size", "bucket"]).withColumn("place", place)
+    last = ranked.where("earlier + place <= wanted").groupBy("pattern", "size").agg(F.max(F.struct("order", "doc_id")).alias("last"))
+    filled = placed.join(F.broadcast(last), ["pattern", "size"], "left")
+    one_more = F.col("extra") | F.coalesce(F.struct("order", "doc_id") <= F.col("last"), F.lit(False))
+    return filled.withColumn("repeats", (F.col("base") + F.when(one_more, 1).otherwise(0)).cast("int"))
+
+
+def _fill(sizes: pd.DataFrame) -> pd.DataFrame:
+    """How many unused documents of each size to use for the missing words of a pattern, long ones first."""
+    sizes = sizes.sort_values("size", ascending=False)
+    missing, wanted = int(sizes["missing"].iloc[0]), []
+    for size, count in zip(sizes["size"].tolist(), sizes["count"].tolist(), strict=True):
+        wanted.append(min(count, missing // size))
+        missing -= wanted[-1] * size
+    sizes = sizes.assign(wanted=wanted)
+    return sizes.loc[sizes["wanted"] > 0, ["pattern", "size", "wanted"]]

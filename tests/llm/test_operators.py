@@ -158,6 +158,14 @@ def test_mix_comes_near_its_targets(documents, texts):
     assert share_targets({"a": 100, "b": 1, None: 10}) == pytest.approx({"a": 5 * 108 / 6, "b": 3, None: 18})
 
 
+def test_short_texts_make_up_for_a_long_one(spark):
+    # "a" should supply 20,000 words: its long text alone, or all of its short ones.
+    rows = [(0, "w " * 20_000, ["a"]), *((k, "w " * 20, ["a"]) for k in range(1, 1001)), (1001, "w " * 10_000, ["b"])]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, sources array<string>"), weights=(2, 3)).collect()
+    own = [r for r in mix if r.sources == ["a"]]
+    assert own[0].targets == [20_000] and sum(r.repeats * r["size"] for r in own) == 20_000
+
+
 def test_words_flow_to_overlapping_sources():
     # "b" alone is too small for its quota; documents that are in both sources make up for it.
     taken = route_words({("a",): 100, ("a", "b"): 100, ("b",): 10}, {"a": 100, "b": 90})
