@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelens.llm.collocations import mine_phrases
 from hirelens.llm.hilbert_shards import shard_documents
 from hirelens.llm.language_id import identify_languages
 from hirelens.llm.mixing import mix_sources
@@ -94,3 +95,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of each document, learned from labels of three quarters of them."""
     scores = score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), learn_from=~held_out())
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language."""
+    return mine_phrases(_table(spark, data_dir, "documents"))

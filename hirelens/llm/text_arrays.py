@@ -56,11 +56,11 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of the texts between ``offsets``; none spans two texts."""
+def find_words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = _SPACE) -> Words:
+    """Words of the texts between ``offsets``; none spans two texts. ``space`` marks the bytes that part words."""
     data = data[offsets[0] : offsets[-1]]
     bounds = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~space[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside
     after = np.zeros(len(data) + 1, bool)
@@ -115,6 +115,16 @@ def hash_windows(word_hashes: np.ndarray, width: int, which: int = 0) -> np.ndar
     return mix(total)
 
 
+def read_words(words: Words, which: np.ndarray) -> pa.Array:
+    """The words with the indices ``which`` as strings."""
+    starts = words.starts[which]
+    sizes = words.ends[which] - starts
+    offsets = np.zeros(len(which) + 1, np.int64)
+    np.cumsum(sizes, out=offsets[1:])
+    data = words.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """UTF-8 bytes with A to Z in lower case."""
     return _LOWER[data]
