@@ -10,8 +10,9 @@ A node that hands most of its flow on to a single edge is compacted into that ed
 the longer phrase then stands for the shorter one.
 
 Words travel as 64-bit hashes that differ between languages. Edges are summed within
-each task first and dealt by their first two words, so that a frequent word spreads
-over all buckets and a repeated passage reaches a bucket once for each task.
+each task first and dealt by their first word, those of words too frequent for one
+bucket by their first two, so that no word fills a bucket and a repeated passage
+reaches it once for each task.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ LONGEST_PHRASE = 3
 LEAST_COUNT = 10
 COVERED_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2000
-BUCKET_BYTES = 32_000_000
-"""Text whose edges one bucket holds, on average."""
-TASK_EDGES = 3_000_000
+BUCKET_WORDS = 1_000_000
+"""Edges that one bucket holds, on average; words that begin more of them are spread."""
+TASK_EDGES = 1_000_000
 """Edges that a task gathers before it sums equal ones."""
 
 _PIECE_ENDS = np.zeros(256, bool)
@@ -79,15 +80,17 @@ def _sum_equal(grams: list[np.ndarray], counts: np.ndarray, *order: np.ndarray)
     return [column[edges] for column in grams], np.add.reduceat(counts[by], edges)
 
 
-def _bucket(grams: list[np.ndarray], buckets: int) -> np.ndarray:
-    return (mix(grams[0] ^ mix(grams[1])) % np.uint64(buckets)).astype(np.int64)
+def _bucket(grams: list[np.ndarray], buckets: int, spread: np.ndarray) -> np.ndarray:
+    key = np.where(np.isin(grams[0], spread), grams[0] ^ mix(grams[1]), grams[0])
+    return (mix(key) % np.uint64(buckets)).astype(np.int32)
 
 
-def _dealt(gathered: list[list[np.ndarray]], buckets: int) -> pa.RecordBatch:
+def _dealt(gathered: list[list[np.ndarray]], buckets: int, spread: np.ndarray) -> pa.RecordBatch:
     """One row for each bucket, with its different edges and their counts."""
     grams = [np.concatenate(columns) for columns in zip(*gathered, strict=True)]
-    grams, counts = _sum_equal(grams, np.ones(len(grams[0]), np.int64), _bucket(grams, buckets))
-    dealt = _bucket(grams, buckets)
+    gathered.clear()
+    grams, counts = _sum_equal(grams, np.ones(len(grams[0]), np.int64), _bucket(grams, buckets, spread))
+    dealt = _bucket(grams, buckets, spread)
     edges = np.flatnonzero(np.r_[True, dealt[1:] != dealt[:-1]])
     parts = list(zip(edges, np.r_[edges[1:], len(dealt)], strict=True))
     return pa.record_batch({
@@ -97,7 +100,7 @@ def _dealt(gathered: list[list[np.ndarray]], buckets: int) -> pa.RecordBatch:
     })
 
 
-def _count_edges(longest: int, buckets: int):
+def _count_edges(longest: int, buckets: int, spread: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[list[np.ndarray]] = []
         size = 0
@@ -111,16 +114,16 @@ def _count_edges(longest: int, buckets: int):
                 gathered.append(grams)
                 size += len(hashes)
                 if size >= TASK_EDGES:
-                    yield _dealt(gathered, buckets)
-                    gathered, size = [], 0
+                    yield _dealt(gathered, buckets, spread)
+                    size = 0
         if size:
-            yield _dealt(gathered, buckets)
+            yield _dealt(gathered, buckets, spread)
 
     return run
 
 
-def _phrases_of_edges(longest: int, least: int):
-    """Per bucket: frequent phrases of two words or more, and what each first word has here."""
+def _phrases_of_edges(longest: int, least: int, spread: np.ndarray):
+    """Per bucket: its frequent phrases, and what the words that are spread over buckets have here."""
 
     def run(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(grams, np.uint64).reshape(longest, -1) for grams in table.column("grams").to_pylist()]
@@ -128,9 +131,9 @@ def _phrases_of_edges(longest: int, least: int):
         grams, flow = _sum_equal(list(np.concatenate(parts, axis=1)), counts)
         phrases, totals = [], []
         for size in range(longest, 0, -1):
-            keep = grams[size - 1] != _NO_WORD
-            if size > 1:
-                keep &= flow >= least
+            keep = (grams[size - 1] != _NO_WORD) & (flow >= least)
+            if size == 1:
+                keep |= np.isin(grams[0], spread)
             phrases.append(np.stack([column[keep] for column in grams[:size]], axis=1).view(np.int64))
             totals.append(flow[keep])
             if size > 1:
@@ -182,13 +185,14 @@ def mine_phrases(
     held whole by its task, however long.
     """
     texts = documents.select(F.col("text").cast("string").alias("text"), F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, size // BUCKET_BYTES + 1)
-
     vocabulary = texts.mapInArrow(_count_words, "hash long, lang string, word string, n long")
     vocabulary = stored(vocabulary.groupBy("hash", "lang", "word").agg(F.sum("n").alias("n")), "vocabulary")
-    edges = texts.mapInArrow(_count_edges(longest, buckets), "bucket int, grams binary, counts binary")
-    phrases = edges.groupBy("bucket").applyInArrow(_phrases_of_edges(longest, least), "phrase array<long>, n long")
+    buckets = (vocabulary.agg(F.sum("n")).first()[0] or 0) // BUCKET_WORDS + 1
+    # There are fewer of these words than buckets.
+    frequent = vocabulary.where(F.col("n") > BUCKET_WORDS).select("hash").toPandas()
+    spread = frequent["hash"].to_numpy(np.int64).view(np.uint64)
+    edges = texts.mapInArrow(_count_edges(longest, buckets, spread), "bucket int, grams binary, counts binary")
+    phrases = edges.groupBy("bucket").applyInArrow(_phrases_of_edges(longest, least, spread), "phrase array<long>, n long")
     counts = stored(phrases.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase-counts")
 
     candidates = counts.where(F.size("phrase") > 1).withColumnRenamed("n", "a")

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hirelens.llm import collocations
 from hirelens.llm.collocations import mine_phrases
 from hirelens.llm.containment_sketch import as_fingerprint, containment, merge_sketches, sketch_documents
 from hirelens.llm.conversation_repair import crossings, find_edits, forward, repair_conversations, turn_matrix
@@ -39,8 +40,9 @@ def _plain_phrases(rows, longest, least, top):
     return sorted(result)
 
 
-@pytest.mark.parametrize(("longest", "top"), [(3, 2000), (4, 7), (2, 20)])
-def test_phrases_equal_plain_counts(spark, longest, top):
+@pytest.mark.parametrize(("longest", "top", "bucket_words"), [(3, 2000, 1_000_000), (4, 7, 150), (2, 20, 1000)])
+def test_phrases_equal_plain_counts(spark, monkeypatch, longest, top, bucket_words):
+    monkeypatch.setattr(collocations, "BUCKET_WORDS", bucket_words)
     rng = random.Random(4)
     passage = "Over the Hills and far away, the river runs on and on"
     rows = [(None, "xx"), ("", None), ("é é é é. é é é é", None), ("a" * 50_000, "xx"), ("\t.,; \n", "yy"), ("one", "yy")]
