@@ -5,6 +5,11 @@ Spark brings equal hashes together; the occurrence with the smallest document
 id and start stays, all others are marked, and the marked windows of a
 document merge into the maximal runs of words that are removed from it.
 
+Most windows occur once and need not travel. Each window picks the run of half its
+length with the smallest hash; windows that are equal pick equal runs. So a first pass
+over the texts counts the places picked, about a sixth of all, and notes in a table of
+fixed size which runs were picked at several. Only windows with such a pick are compared.
+
 Hashes travel packed into arrays, one row for each slice of text and bucket of
 hashes. Windows that repeat inside a slice are marked there, so that a passage
 that fills much of the corpus reaches its bucket once for each slice only.
@@ -14,9 +19,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +31,8 @@ from hirelens.llm.staging import group_count
 from hirelens.llm.text_arrays import find_words, hash_windows, hash_words, text_buffers, text_slices
 
 WINDOW_WORDS = 20
+SCREEN_BITS = 1 << 26
+"""Size of the table of repeated runs, 8 MB. When it fills up, more windows travel; the result is the same."""
 
 _PACKED = "bucket int, kind int, ids binary, counts binary, hashes binary, gaps binary"
 _FIRSTS, _REPEATS = 0, 1
@@ -52,12 +61,18 @@ def _unpack_positions(ids: bytes, counts: bytes, gaps: bytes) -> tuple[np.ndarra
 
 def _later_ones(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Indices of the windows whose hash also occurs at a smaller (id, start)."""
+    if not len(hashes):
+        return np.zeros(0, np.int64)
     order = np.argsort(hashes)
     ordered = hashes[order]
     same = ordered[1:] == ordered[:-1]
     repeated = order[np.r_[False, same] | np.r_[same, False]]
     ranked = repeated[np.lexsort((starts[repeated], ids[repeated], hashes[repeated]))]
-    return ranked[1:][hashes[ranked[1:]] == hashes[ranked[:-1]]]
+    if not len(ranked):
+        return ranked
+    groups = np.flatnonzero(np.r_[True, hashes[ranked[1:]] != hashes[ranked[:-1]]])
+    first = np.repeat(ranked[groups], np.diff(np.r_[groups, len(ranked)]))
+    return ranked[(ids[ranked] != ids[first]) | (starts[ranked] != starts[first])]
 
 
 def _rows(kind: int, buckets: np.ndarray, ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None) -> dict[str, list]:
@@ -77,21 +92,85 @@ def _batch(rows: dict[str, list]) -> pa.RecordBatch:
     return pa.record_batch({name: pa.array(values, kinds.get(name, pa.binary())) for name, values in rows.items()})
 
 
-def _hash_documents(width: int, buckets: int):
+class _Windows(NamedTuple):
+    """The windows of a slice of texts: hash, document, start there, and the place and hash of the run picked."""
+
+    hashes: np.ndarray
+    ids: np.ndarray
+    starts: np.ndarray
+    picks: np.ndarray
+    picked: np.ndarray
+
+
+def _windows(batch: pa.RecordBatch, width: int) -> Iterator[_Windows]:
+    batch = batch.take(pa.array(np.argsort(batch.column("doc_id").to_numpy(zero_copy_only=False), kind="stable")))
+    text, doc_ids = batch.column("text"), batch.column("doc_id").to_numpy(zero_copy_only=False)
+    data, offsets = text_buffers(text)
+    for low, high in text_slices(text):
+        words = find_words(data, offsets[low : high + 1])
+        counts = np.maximum(np.diff(words.first) - width + 1, 0)
+        total = int(counts.sum())
+        if not total:
+            continue
+        codes = hash_words(words)
+        starts = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = starts + np.repeat(words.first[:-1], counts)
+        runs = hash_windows(codes, width - width // 2, which=1)
+        picks = at + np.lib.stride_tricks.sliding_window_view(runs, width // 2 + 1).argmin(axis=1)[at]
+        yield _Windows(hash_windows(codes, width)[at], np.repeat(doc_ids[low:high], counts), starts, picks, runs[picks])
+
+
+def _collect_picks(width: int, buckets: int):
+    """Hashes of the runs picked, each place once, dealt by the part of the screen that they fall in."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for windows in _windows(batch, width):
+                picked = np.sort(windows.picked[np.unique(windows.picks, return_index=True)[1]])
+                # Two of each are enough to tell that it repeats.
+                picked = picked[np.r_[True, True, picked[2:] != picked[:-2]][: len(picked)]]
+                parts = (picked % np.uint64(SCREEN_BITS)).astype(np.int64) * buckets // SCREEN_BITS
+                order = np.argsort(parts, kind="stable")
+                edges = np.flatnonzero(np.r_[True, np.diff(parts[order]) != 0])
+                yield pa.record_batch({"part": pa.array(parts[order][edges], pa.int32()), "picked": pa.array([part.tobytes() for part in np.split(picked[order], edges[1:])], pa.binary())})
+
+    return run
+
+
+def _note_repeats(buckets: int):
+    """The bytes of one part of the screen in which a bit is set for each run picked at several places."""
+
+    def run(table: pa.Table) -> pa.Table:
+        part = table.column("part")[0].as_py()
+        picked = np.sort(np.frombuffer(b"".join(table.column("picked").to_pylist()), np.uint64))
+        bits = (picked[1:][picked[1:] == picked[:-1]] % np.uint64(SCREEN_BITS)).astype(np.int64)
+        first = -(-part * SCREEN_BITS // buckets) // 8
+        screen = np.zeros(SCREEN_BITS // buckets // 8 + 2, np.uint8)
+        np.bitwise_or.at(screen, bits // 8 - first, np.left_shift(1, bits % 8).astype(np.uint8))
+        return pa.table({"first": [first], "screen": pa.array([screen.tobytes()], pa.binary())})
+
+    return run
+
+
+def _repeated_runs(documents: DataFrame, width: int) -> np.ndarray:
+    """The screen of repeated runs: :data:`SCREEN_BITS` bits, however large the corpus is."""
+    buckets = min(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), SCREEN_BITS // 4096)
+    parts = documents.mapInArrow(_collect_picks(width, buckets), "part int, picked binary").groupBy("part")
+    screen = np.zeros(SCREEN_BITS // 8 + 2, np.uint8)
+    for row in parts.applyInArrow(_note_repeats(buckets), "first long, screen binary").toLocalIterator():
+        piece = np.frombuffer(row.screen, np.uint8)[: len(screen) - row.first]
+        screen[row.first : row.first + len(piece)] |= piece
+    return screen
+
+
+def _hash_documents(width: int, buckets: int, screen: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.take(pa.array(np.argsort(batch.column("doc_id").to_numpy(zero_copy_only=False), kind="stable")))
-            text, doc_ids = batch.column("text"), batch.column("doc_id").to_numpy(zero_copy_only=False)
-            data, offsets = text_buffers(text)
-            for low, high in text_slices(text):
-                words = find_words(data, offsets[low : high + 1])
-                hashes = hash_windows(hash_words(words), width)
-                counts = np.maximum(np.diff(words.first) - width + 1, 0)
-                total = int(counts.sum())
-                starts = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
-                hashes = hashes[starts + np.repeat(words.first[:-1], counts)]
-                ids = np.repeat(doc_ids[low:high], counts)
-                later = np.zeros(total, bool)
+            for windows in _windows(batch, width):
+                bits = (windows.picked % np.uint64(SCREEN_BITS)).astype(np.int64)
+                maybe = screen.value[bits // 8] >> (bits % 8).astype(np.uint8) & 1 == 1
+                hashes, ids, starts = windows.hashes[maybe], windows.ids[maybe], windows.starts[maybe]
+                later = np.zeros(len(hashes), bool)
                 later[_later_ones(hashes, ids, starts)] = True
                 yield _batch(_rows(_FIRSTS, (hashes[~later] % np.uint64(buckets)).astype(np.int64), ids[~later], starts[~later], hashes[~later]))
                 if later.any():
@@ -179,7 +258,8 @@ def _rewrite(width: int):
 
 
 def _marked_windows(documents: DataFrame, width: int, buckets: int) -> DataFrame:
-    packed = documents.mapInArrow(_hash_documents(width, buckets), _PACKED)
+    screen = documents.sparkSession.sparkContext.broadcast(_repeated_runs(documents, width))
+    packed = documents.mapInArrow(_hash_documents(width, buckets, screen), _PACKED)
     return packed.groupBy("bucket").applyInArrow(_mark_repeats(buckets), _PACKED).groupBy("bucket")
 
 
@@ -193,7 +273,8 @@ def find_repeated_passages(documents: DataFrame, width: int = WINDOW_WORDS) -> D
     runs cut, as first word and the word after the last).
 
     Null and empty texts, and those of fewer than ``width`` words, lose nothing. Copies keep
-    their words in the document with the smallest id only. An empty table gives no rows.
+    their words in the document with the smallest id only. Rows that repeat a ``doc_id`` with
+    the same text are one document: they lose nothing to each other. An empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     buckets = group_count(documents) | 1
