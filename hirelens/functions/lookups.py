@@ -2,13 +2,17 @@
 
 The alias dictionaries are small, fixed tables. When a dictionary holds at
 most ``max_entries`` rows it is read once (a bounded collect of at most
-``max_entries + 1`` rows) and compiled into a literal map or a CASE chain,
-so each posting is normalised in place with no join and no shuffle. Callers
-fall back to a join when the check fails.
+``max_entries + 1`` rows) and compiled into a literal hash table, so each
+posting is normalised in place with no join and no shuffle. Callers fall back
+to a join when the check fails.
 """
 
 from __future__ import annotations
 
+import json
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +26,34 @@ def collect_bounded(df: DataFrame, max_entries: int = MAX_INLINE_ENTRIES):
     return None if len(rows) > max_entries else rows
 
 
-def literal_map(pairs) -> Column:
-    """A literal ``map<string,string>`` from (key, value) pairs."""
-    if not pairs:
-        return F.create_map().cast("map<string,string>")
-    # Two array literals keep the plan small whatever the dictionary's size.
-    return F.map_from_arrays(F.lit([k for k, _ in pairs]), F.lit([v for _, v in pairs]))
-
-
-def longest_prefix_case(key: Column, pairs, whole_words: bool = False) -> Column:
-    """The value of the longest key that ``key`` starts with (equality
-    included), or null. Keys are tried longest first. With ``whole_words``
-    the prefix must end the text or be followed by a non-letter."""
-    ordered = sorted(pairs, key=lambda kv: (-len(kv[0]), kv[0]))
-    if not ordered:
-        return F.lit(None).cast("string")
-
-    def test(k: str) -> Column:
-        if not whole_words:
-            return key.startswith(k)
-        return key.startswith(k) & ~F.substring(key, len(k) + 1, 1).rlike(r"^\p{L}$")
-
-    (k0, v0), *rest = ordered
-    expr = F.when(test(k0), F.lit(v0))
-    for k, v in rest:
-        expr = expr.when(test(k), F.lit(v))
-    return expr
+def literal_lookup(pairs) -> Callable[[Column], Column]:
+    """The value of a key in (key, value) text pairs, or null, in steady time.
+
+    A literal map is searched entry by entry. The pairs are therefore dealt by a
+    checksum into an array of maps of about one entry each. It enters the plan as
+    one JSON text, which the optimizer turns into a constant.
+    """
+    size = max(len(pairs), 1)
+    slots: list[dict[str, str]] = [{} for _ in range(size)]
+    for key, value in pairs:
+        slots[zlib.crc32(key.encode()) % size][key] = value
+    table = F.from_json(F.lit(json.dumps(slots)), "array<map<string,string>>")
+
+    def find(key: Column) -> Column:
+        return F.try_element_at(F.get(table, (F.crc32(key.cast("binary")) % size).cast("int")), key)
+
+    return find
+
+
+def longest_prefix(key: Column, pairs, whole_words: bool = False) -> Column:
+    """The value of the longest of ``pairs``' keys that ``key`` starts with (equality
+    included), or null: one lookup for each length that keys have, longest first.
+    With ``whole_words`` the prefix must end the text or be followed by a non-letter."""
+    find = literal_lookup(pairs)
+
+    def match(size: int) -> Column:
+        value = find(F.substring(key, 1, size))
+        return F.when(~F.substring(key, size + 1, 1).rlike(r"^\p{L}$"), value) if whole_words else value
+
+    sizes = sorted({len(k) for k, _ in pairs}, reverse=True)
+    return F.coalesce(*map(match, sizes), F.lit(None).cast("string"))

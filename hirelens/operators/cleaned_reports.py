@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.numeric import percent, round_half_even
 from hirelens.operators.cleaning import standardise_skills
 from hirelens.operators.ranking import top_k
+from hirelens.session import checkpoint_root
 
 
 def skill_categories(dictionary: DataFrame) -> DataFrame:
@@ -35,14 +36,18 @@ def skill_demand(cleaned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Mentions, mean salary (2 dp), share of cleaned postings (2 dp) and
     category per skill.
 
-    The posting total is a scalar subquery: counting needs none of the cleaning
-    rules but the title's, and it spares a window over all skills.
+    Every posting adds one row without a skill, so that a single cleaning pass
+    counts the mentions and the postings. The counts, a row for each skill, are
+    checkpointed, since the total is read from them again.
     """
-    total = cleaned.select(F.count(F.lit(1))).scalar()
-    per_skill = cleaned_mentions(cleaned, dictionary).groupBy("skill").agg(
+    checkpoint_root(cleaned.sparkSession)  # sets the folder in local sessions
+    std = standardise_skills(cleaned.select("required_skills", "salary_usd"), dictionary, out="_skills")
+    items = F.concat("_skills", F.array(F.lit(None).cast("string")))
+    counts = std.select(F.explode(items).alias("skill"), "salary_usd").groupBy("skill").agg(
         F.count(F.lit(1)).alias("job_count"), F.avg("salary_usd").alias("_avg")
-    )
-    with_cat = attach_category(per_skill, dictionary, out="skill_category")
+    ).checkpoint()
+    total = counts.where(F.col("skill").isNull()).select(F.max("job_count")).scalar()
+    with_cat = attach_category(counts.where(F.col("skill").isNotNull()), dictionary, out="skill_category")
     return with_cat.select(
         "skill",
         "job_count",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.levels import NOT_SPECIFIED, level_from_experience
 from hirelens.functions.literals import is_list_literal, literal_strings
-from hirelens.functions.lookups import MAX_INLINE_ENTRIES, collect_bounded, literal_map, longest_prefix_case
+from hirelens.functions.lookups import MAX_INLINE_ENTRIES, collect_bounded, literal_lookup, longest_prefix
 from hirelens.functions.numeric import percent
 from hirelens.functions.salary import parse_salary_usd, salary_band, salary_text
 from hirelens.functions.text import collapse_whitespace, strip, strip_lower, title_case
@@ -100,11 +100,10 @@ def normalise_locations(
     rows = collect_bounded(aliases.select("alias", "city"), max_inline)
     if rows is not None:
         pairs = [(r["alias"], r["city"]) for r in rows]
-        # The key is computed once as a column; the alias chain then tests
-        # that column instead of repeating the clean-up in every branch.
+        # The key is computed once as a column, which every lookup then reads.
         keyed = df.withColumn("_loc_key", _location_key(loc))
         key = F.col("_loc_key")
-        matched = longest_prefix_case(key, pairs, whole_words)
+        matched = longest_prefix(key, pairs, whole_words)
         return keyed.withColumn(out, _city_rule(loc, matched, key)).drop("_loc_key")
     return _normalise_locations_by_join(df, aliases, column, out, whole_words)
 
@@ -189,9 +188,9 @@ def standardise_skills(
         # Stripped text, then tokens, each computed once as a column.
         staged = df.withColumn("_skill_text", strip(F.col(column)))
         staged = staged.withColumn("_skill_tokens", skill_tokens(F.col(column), F.col("_skill_text")))
-        aliases = literal_map([(r["alias"], r["skill"]) for r in rows])
+        find = literal_lookup([(r["alias"], r["skill"]) for r in rows])
         canonical = F.transform(
-            F.col("_skill_tokens"), lambda t: F.coalesce(F.try_element_at(aliases, F.lower(t)), title_case(t))
+            F.col("_skill_tokens"), lambda t: F.coalesce(find(F.lower(t)), title_case(t))
         )
         return staged.withColumn(out, canonical).drop("_skill_text", "_skill_tokens")
     return _standardise_skills_by_join(df, dictionary, column, out)

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.operators.ranking import rank_all, top_k
+from hirelens.operators.ranking import rank_all
 
 SALARY = "salary_year_avg"
 HISTOGRAM_BINS = 40
@@ -136,39 +136,27 @@ def salary_box_by_role(
 ) -> DataFrame:
     """Box-plot figures for the ``roles`` roles with most salaried postings.
 
-    Pass 1 finds the kept roles and their quartiles (a few rows); pass 2
-    scans the salaries once more for the whiskers and outlier counts.
+    One scan counts the postings per role and salary; quartiles, whiskers and
+    outliers all come from that table, which has a row for each different salary.
     """
-    x = F.col(salary)
+    x, n = F.col(salary), F.col("_n")
     known = postings.where(x.isNotNull() & F.col(role).isNotNull())
-    counts = known.groupBy(role).agg(F.count(F.lit(1)).alias("n"))
-    kept = top_k(counts, [F.desc("n"), F.asc(role)], roles, "_r")
-    kept_names = kept.select(F.collect_list(role)).scalar()
-    rows = known.where(F.array_contains(kept_names, F.col(role)))
-
-    quartiles = rows.groupBy(role).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-    ).select(
-        role,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
-    fences = quartiles.select(
-        role,
-        (F.col("q1") - WHISKER_IQR * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + WHISKER_IQR * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    # At most ``roles`` rows: a bounded broadcast.
-    tails = rows.join(F.broadcast(fences), role).groupBy(role).agg(
-        F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_lo"),
-        F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_hi"),
-        F.count_if((x < F.col("_lo")) | (x > F.col("_hi"))).alias("outliers"),
+    counts = known.groupBy(role, salary).agg(F.count(F.lit(1)).alias("_n"))
+    quartiles = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n)
+    counts = counts.withColumn("_q", quartiles.over(Window.partitionBy(role)))
+    q1, q3 = F.col("_q")[0], F.col("_q")[2]
+    lo, hi = q1 - WHISKER_IQR * (q3 - q1), q3 + WHISKER_IQR * (q3 - q1)
+    box = counts.groupBy(role).agg(
+        F.sum(n).alias("n"),
+        F.first(q1).alias("q1"),
+        F.first(F.col("_q")[1]).alias("median"),
+        F.first(q3).alias("q3"),
+        F.min(F.when(x >= lo, x)).alias("whisker_lo"),
+        F.max(F.when(x <= hi, x)).alias("whisker_hi"),
+        F.sum(F.when((x < lo) | (x > hi), n).otherwise(0)).alias("outliers"),
     )
-    box = quartiles.join(tails, role)
-    ordered = rank_all(box, [F.desc("median"), F.asc(role)], "plot_order")
+    kept = box.orderBy(F.desc("n"), F.asc(role)).limit(roles)
+    ordered = rank_all(kept, [F.desc("median"), F.asc(role)], "plot_order")
     return ordered.select(
         F.col(role).alias("role"),
         "n",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numeric import percent, round_half_even
-from hirelens.operators.ranking import rank_all, top_k
+from hirelens.operators.ranking import number_rows, top_k
 
 SKILLS = "job_skills"
 SALARY = "salary_year_avg"
@@ -151,7 +151,7 @@ def skill_summary(segment: DataFrame) -> DataFrame:
         F.count(x).alias("salary_count"),
         F.median(x).alias("_median"),
     )
-    ranked = rank_all(per_skill, [F.desc("job_count"), F.asc("skill")])
+    ranked = number_rows(per_skill, [F.desc("job_count"), F.asc("skill")])
     return ranked.select(
         F.col("rank").cast("int"),
         "skill",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.numeric import percent
-from hirelens.operators.ranking import rank_all, top_k
+from hirelens.operators.ranking import number_rows, top_k
 from hirelens.operators.skill_reports import skill_summary
 
 SKILLS = "job_skills"
@@ -65,7 +65,7 @@ def monthly_skill_counts(segment: DataFrame, grain: str = MONTH_OF_YEAR) -> Data
         F.map_from_entries(F.collect_list(F.struct("month_no", "mentions"))).alias("_by_month"),
         F.sum("mentions").alias("total"),
     )
-    ranked = rank_all(per_skill, [F.desc("total"), F.asc("skill")], "skill_rank")
+    ranked = number_rows(per_skill, [F.desc("total"), F.asc("skill")], "skill_rank")
     grid = ranked.select("skill", "skill_rank", "_by_month", F.explode(months).alias("month_no"))
     return grid.select(
         F.col("month_no").cast("int"),
