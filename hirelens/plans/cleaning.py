@@ -198,14 +198,34 @@ def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_postings(_raw(spark, data_dir))
 
 
+def _counted(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table of ``job`` and read back, so that the counts observed on the
+    way are known and no later reader repeats the work."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def load_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scraped postings as :func:`read_raw` gives them; logs the missing values of each column."""
+    seen = Observation("missing values")
+    nulls = [F.count_if(F.col(column).isNull()).alias(column) for column in RAW_COLUMNS]
+    loaded = _counted(read_raw(spark, data_dir).observe(seen, *nulls), "read_raw_postings")
+    log.info("missing values per column: %s", {column: n for column, n in seen.get.items() if n})
+    return loaded
+
+
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts per column of the scraped postings, as logged on load."""
     return ops.missing_profile(read_raw(spark, data_dir))
 
 
 def dedupe_raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraped postings with exact repeats removed."""
-    return ops.dedupe(read_raw(spark, data_dir))
+    """Scraped postings with exact repeats removed; logs how many rows that were."""
+    before, after, rows = Observation("raw"), Observation("unique"), F.count(F.lit(1)).alias("rows")
+    unique = _counted(ops.dedupe(read_raw(spark, data_dir).observe(before, rows)).observe(after, rows), "dedupe_raw_postings")
+    log.info("%d repeated rows removed", before.get["rows"] - after.get["rows"])
+    return unique
 
 
 def conform_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,8 +274,12 @@ def level_from_experience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def handle_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scraped postings without untitled rows, defaults filled in."""
-    return ops.handle_missing(ops.clean_text_fields(read_raw(spark, data_dir))).select(*RAW_COLUMNS)
+    """Scraped postings without untitled rows, defaults filled in; logs how many rows were dropped."""
+    before, untitled = Observation("cleaned texts"), F.count_if(F.col("job_title") == "").alias("untitled")
+    texts = ops.clean_text_fields(read_raw(spark, data_dir)).observe(before, untitled)
+    filled = _counted(ops.handle_missing(texts).select(*RAW_COLUMNS), "handle_missing")
+    log.info("%d rows without a title dropped", before.get["untitled"])
+    return filled
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,11 +293,13 @@ def cleaned_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(_raw(spark, data_dir), Dictionaries.load(spark, data_dir))
 
 
-def clean_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job: writes the cleaned postings CSV under a fresh run
-    folder and returns the cleaned rows read back exactly as written."""
+def clean_postings(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The cleaning job: writes the cleaned postings CSV to ``output_path``, replacing what an
+    earlier run wrote there, and returns the cleaned rows read back exactly as written. Without
+    a path it writes under a fresh run folder. A rerun on the same input writes the same rows
+    in the same order."""
     d = Dictionaries.load(spark, data_dir)
-    folder = run_folder(spark, "clean_postings")
+    folder = output_path or run_folder(spark, "clean_postings")
     clean_postings_job(_raw(spark, data_dir), d, folder)
     return _typed_cleaned(read_postings_csv(spark, folder, columns=CLEANED_COLUMNS, tokens=False))
 

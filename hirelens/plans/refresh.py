@@ -33,8 +33,13 @@ def refresh_postings_job(scraped: DataFrame, d: Dictionaries, folder: str, previ
     return spark.read.parquet(f"{folder}/current")
 
 
-def refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current postings of all scraped sources: both feeds and the stored pages of further portals."""
+def all_scraped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows of every scraped source: both feeds and the stored pages of further portals."""
     scraped = conform_schema(load_table(spark, data_dir, RAW_POSTINGS)).unionByName(conform_feed(spark, data_dir))
-    scraped = scraped.unionByName(extract_portal_pages(spark, data_dir).select(*RAW_COLUMNS))
+    return scraped.unionByName(extract_portal_pages(spark, data_dir).select(*RAW_COLUMNS))
+
+
+def refresh_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current postings of all scraped sources."""
+    scraped = all_scraped(spark, data_dir)
     return refresh_postings_job(scraped, Dictionaries.load(spark, data_dir), run_folder(spark, "refresh_postings"))
