@@ -58,9 +58,21 @@ def _rotate(value: int, by: int, width: int) -> int:
     return (value << by | value >> width - by) & (1 << width) - 1
 
 
-def _as_number(text: Column) -> Column:
-    """The first seven bytes of a text as a number that sorts alike."""
-    return F.conv(F.rpad(F.hex(F.substring(F.encode(text, "UTF-8"), 1, 7)), 14, "0"), 16, 10).cast("double")
+def _with_rank(points: DataFrame, name: str) -> DataFrame:
+    """The text column ``name`` replaced by the sixteenth of all documents in which its whole value begins.
+
+    Running totals are taken over the different values in their order, range by range, so that
+    no task needs all of them; nulls come first.
+    """
+    counts = points.groupBy(name).agg(F.count("*").alias("rows"))
+    dealt = stored(counts.repartitionByRange(F.asc_nulls_first(name)).withColumn("range", F.spark_partition_id()), "values")
+    # One row for each range.
+    sums = dealt.groupBy("range").agg(F.sum("rows").alias("own"))
+    sums = sums.select("range", (F.sum("own").over(Window.orderBy("range")) - F.col("own")).alias("earlier"), F.sum("own").over(Window.partitionBy()).alias("total"))
+    within = F.sum("rows").over(Window.partitionBy("range").orderBy(F.asc_nulls_first(name))) - F.col("rows")
+    rank = F.expr(f"({2**BITS} * (earlier + within)) div total").cast("int")
+    ranks = dealt.withColumn("within", within).join(F.broadcast(sums), "range").select(F.col(name).alias("value"), rank.alias("value_rank"))
+    return points.join(ranks, F.col(name).eqNullSafe(F.col("value"))).withColumn(name, F.col("value_rank")).drop("value", "value_rank")
 
 
 def _rank(value: Column, cuts: list[float]) -> Column:
@@ -82,14 +94,15 @@ def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     points = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), _as_number(F.col("source")).alias("source"), _as_number(F.col("lang")).alias("lang"),
+        F.crc32(text).alias("text_crc32"), F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
     )
     points = stored(points, "points")
-
-    dimensions = ["source", "lang", "size"]
     steps = [k / 2**BITS for k in range(1, 2**BITS)]
-    cuts = points.agg(*(F.percentile_approx(name, steps, 1000).alias(name) for name in dimensions)).first()
-    cell = sum((_rank(F.col(name), sorted(set(cuts[name] or ()))) * 2 ** (BITS * d) for d, name in enumerate(dimensions)), F.lit(0))
+    cuts = points.agg(F.percentile_approx("size", steps, 1000)).first()[0]
+    points = stored(_with_rank(_with_rank(points, "source"), "lang"), "ranked-points")
+
+    size_rank = _rank(F.col("size"), sorted(set(cuts or ())))
+    cell = F.col("source") + F.col("lang") * 2**BITS + size_rank * 2 ** (2 * BITS)
     cells = hilbert_order()
     ordered = points.withColumn("cell", cell).withColumn("curve", F.get(F.array(*map(F.lit, cells)), F.col("cell")))
 

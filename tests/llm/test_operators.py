@@ -183,6 +183,12 @@ def test_shards_follow_the_curve(documents, texts):
     assert all(abs(a - b).sum() == 1 for a, b in itertools.pairwise(points))
 
 
+def test_sources_with_a_long_common_prefix_get_shards_of_their_own(spark):
+    rows = [(k, "word " * (k % 7), "en", f"https://example.test/crawl/{'ab'[k % 2]}") for k in range(400)]
+    shards = shard_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 2).collect()
+    assert len({(row.doc_id % 2, row.shard) for row in shards}) == 2
+
+
 def test_languages_and_quality(spark):
     # Made-up words of two languages, and shouted text as bad quality.
     rng = random.Random(2)
