@@ -178,35 +178,37 @@ def standardise_skills(
     out: str = "skills",
     max_inline: int = MAX_INLINE_ENTRIES,
 ) -> DataFrame:
-    """Add ``out``: canonical skill names from the skill alias dictionary.
+    """Add ``out``: canonical skill names from the skill alias dictionary (see :func:`name_skills`)."""
+    # Stripped text, then tokens, each computed once as a column.
+    staged = df.withColumn("_skill_text", strip(F.col(column)))
+    staged = staged.withColumn("_skill_tokens", skill_tokens(F.col(column), F.col("_skill_text")))
+    return name_skills(staged, dictionary, "_skill_tokens", out, max_inline).drop("_skill_text", "_skill_tokens")
+
+
+def name_skills(df: DataFrame, dictionary: DataFrame, column: str, out: str, max_inline: int = MAX_INLINE_ENTRIES) -> DataFrame:
+    """Add ``out``: the canonical names of the skills listed in the array ``column``.
 
     Each token's lower-case form is looked up among the aliases; a miss is
     title-cased (``node.js`` -> ``Node.Js``).
     """
     rows = collect_bounded(dictionary.select("alias", "skill"), max_inline)
-    if rows is not None:
-        # Stripped text, then tokens, each computed once as a column.
-        staged = df.withColumn("_skill_text", strip(F.col(column)))
-        staged = staged.withColumn("_skill_tokens", skill_tokens(F.col(column), F.col("_skill_text")))
-        find = literal_lookup([(r["alias"], r["skill"]) for r in rows])
-        canonical = F.transform(
-            F.col("_skill_tokens"), lambda t: F.coalesce(find(F.lower(t)), title_case(t))
-        )
-        return staged.withColumn(out, canonical).drop("_skill_text", "_skill_tokens")
-    return _standardise_skills_by_join(df, dictionary, column, out)
-
-
-def _standardise_skills_by_join(df: DataFrame, dictionary: DataFrame, column: str, out: str) -> DataFrame:
-    """Large dictionaries: resolve each distinct skills text once by joining its tokens to the
-    aliases, then join the names back on the text."""
-    texts = df.select(F.col(column).alias("_text")).where(F.col("_text").isNotNull()).distinct()
-    exploded = texts.select("_text", F.posexplode(skill_tokens(F.col("_text"))).alias("_pos", "_token"))
+    if rows is None:
+        return _name_skills_by_join(df, dictionary, column, out)
+    find = literal_lookup([(r["alias"], r["skill"]) for r in rows])
+    return df.withColumn(out, F.transform(column, lambda t: F.coalesce(find(F.lower(t)), title_case(t))))
+
+
+def _name_skills_by_join(df: DataFrame, dictionary: DataFrame, column: str, out: str) -> DataFrame:
+    """Large dictionaries: resolve each distinct list once by joining its tokens to the
+    aliases, then join the names back on the list."""
+    lists = df.select(F.col(column).alias("_list")).where(F.size("_list") > 0).distinct()
+    exploded = lists.select("_list", F.posexplode("_list").alias("_pos", "_token"))
     lookup = dictionary.select(F.col("alias").alias("_alias"), F.col("skill").alias("_skill"))
     resolved = exploded.join(lookup, F.lower("_token") == F.col("_alias"), "left")
     name = F.coalesce(F.col("_skill"), title_case(F.col("_token")))
-    names = resolved.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("_pos", name.alias("_name"))))["_name"].alias("_names"))
-    joined = df.join(names, F.col(column) == F.col("_text"), "left")
-    return joined.withColumn(out, F.coalesce("_names", F.array().cast("array<string>"))).drop("_text", "_names")
+    names = resolved.groupBy("_list").agg(F.array_sort(F.collect_list(F.struct("_pos", name.alias("_name"))))["_name"].alias("_names"))
+    joined = df.join(names, F.col(column) == F.col("_list"), "left")
+    return joined.withColumn(out, F.coalesce("_names", column)).drop("_list", "_names")
 
 
 # --- salary and experience -------------------------------------------------
