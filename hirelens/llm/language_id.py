@@ -27,7 +27,9 @@ from hirelens.llm.text_arrays import find_words, hash_words, lower_ascii, text_b
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 500
 """Labelled documents of each language to learn from, about."""
-SAMPLE_CHARACTERS = 10_000
+SAMPLE_STRETCHES = 10
+STRETCH_CHARACTERS = 1_000
+"""Of a longer labelled text, this many stretches of this length are learned, one from each part of it."""
 LEXICON_WORDS = 20_000
 TABLE_BITS = 16
 SLICE_BYTES = 1_000_000
@@ -252,8 +254,17 @@ def _keep(model):
     return run
 
 
+def _spread_stretches(text: Column, seed: Column) -> Column:
+    """A whole text, or stretches from all its parts if it is long; ``seed`` decides where in its part each begins."""
+    part = F.floor(F.length(text) / SAMPLE_STRETCHES)
+    shift = F.pmod(seed, F.greatest(part - STRETCH_CHARACTERS + 1, F.lit(1)))
+    stretches = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_STRETCHES - 1)), lambda k: F.substring(text, (k * part + shift + 1).cast("int"), F.lit(STRETCH_CHARACTERS)))
+    return F.when(F.length(text) <= SAMPLE_STRETCHES * STRETCH_CHARACTERS, text).otherwise(F.array_join(stretches, " "))
+
+
 def sample_labelled(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> pd.DataFrame:
-    """About ``per_language`` documents of each language, chosen by a hash of their id: ``text``, ``lang``."""
+    """About ``per_language`` documents of each language, chosen by a hash of their id: ``text``, ``lang``.
+    Long texts are learned from stretches spread over all of them."""
     labelled = documents.where("lang is not null and text is not null")
     counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
     if not counts:
@@ -261,7 +272,7 @@ def sample_labelled(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAG
     share = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = labelled.where(chance < F.element_at(share, F.col("lang")))
-    return chosen.orderBy("doc_id").select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "lang").toPandas()
+    return chosen.orderBy("doc_id").select(_spread_stretches(F.col("text"), F.xxhash64("doc_id")).alias("text"), "lang").toPandas()
 
 
 def _learn(documents: DataFrame, learn_from: Column | None):
