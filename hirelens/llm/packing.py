@@ -4,8 +4,8 @@ Documents longer than a sequence are cut into full pieces and a shorter first
 one. Which lengths share a sequence follows from the histogram of lengths alone:
 a linear program over configurations (sets of lengths that fit one sequence) is
 solved by multiplicative weights, where each round prices the lengths and finds
-the best configuration by a knapsack dynamic program. Its rounded solution, or the
-longest-first packing where that needs fewer sequences, is a short table of runs; every piece then finds its sequence by its rank among the
+the best configurations by a knapsack dynamic program. Its rounded solution is a
+short table of runs; every piece then finds its sequence by its rank among the
 pieces of its length, wherever it is stored.
 """
 
@@ -31,6 +31,10 @@ SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 STEP = 0.125
 """Share of its scarcest length that a configuration takes in a round, whatever the sequence length."""
+PRICE_FALL = 0.3
+"""How fast a length's price falls as it is covered. A slow fall keeps short pieces, which fill any gap, for last."""
+NEAR_BEST = 0.97
+"""Share of the best configuration's price that the others of a round need."""
 CACHED_SEGMENTS = 500_000
 """Encoded segments that a Python worker keeps, some 100 MB."""
 
@@ -112,19 +116,32 @@ def _pieces(tokenizer: str, length: int, end_token: int, with_ids: bool):
     return run
 
 
-def _best_configuration(prices: np.ndarray) -> Counter:
-    """The lengths of highest total price that fit one sequence; ``prices[k]`` is that of length k."""
+def _best_configurations(prices: np.ndarray) -> Iterator[Counter]:
+    """Sets of lengths that fit one sequence at the highest total price; ``prices[k]`` is that of length k.
+
+    The best one comes first, then others of nearly its price that share no length with those before.
+    """
     capacity = len(prices) - 1
     best, choice = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
         values = best[room - 1 :: -1][:room] + prices[1 : room + 1]
         choice[room] = k = int(values.argmax()) + 1
         best[room] = values[k - 1]
-    lengths, room = Counter(), capacity
-    while room:
-        lengths[int(choice[room])] += 1
-        room -= int(choice[room])
-    return Counter({k: n for k, n in lengths.items() if prices[k] > 0})
+    with_length = prices[1:] + best[capacity - 1 :: -1]
+    taken: set[int] = set()
+    for first in (np.argsort(-with_length, kind="stable") + 1).tolist():
+        if with_length[first - 1] < NEAR_BEST * best[capacity]:
+            return
+        if prices[first] == 0:
+            continue
+        lengths, room = Counter([first]), capacity - first
+        while room:
+            lengths[int(choice[room])] += 1
+            room -= int(choice[room])
+        lengths = Counter({k: n for k, n in lengths.items() if prices[k] > 0})
+        if taken.isdisjoint(lengths):
+            taken.update(lengths)
+            yield lengths
 
 
 def _solve_configurations(counts: np.ndarray, step: float) -> list[tuple[float, Counter]]:
@@ -132,16 +149,17 @@ def _solve_configurations(counts: np.ndarray, step: float) -> list[tuple[float,
     wanted = counts > 0
     covered = np.zeros(len(counts))
     lengths = np.arange(len(counts))
+    # Long pieces have few partners, so a token of theirs is worth up to twice as much.
+    worth = lengths * (1 + lengths / (len(counts) - 1))
     used: dict[frozenset, float] = {}
     while (left := wanted & (covered < 1)).any():
         # A length's price falls as it is covered; a full one is worth nothing any more.
-        prices = np.where(left, lengths * np.exp(-covered), 0)
-        configuration = _best_configuration(prices)
-        amount = step * min(counts[k] / n for k, n in configuration.items())
-        for k, n in configuration.items():
-            covered[k] += amount * n / counts[k]
-        key = frozenset(configuration.items())
-        used[key] = used.get(key, 0) + amount
+        for configuration in _best_configurations(np.where(left, worth * np.exp(-PRICE_FALL * covered), 0)):
+            amount = step * min(counts[k] / n for k, n in configuration.items())
+            for k, n in configuration.items():
+                covered[k] += amount * n / counts[k]
+            key = frozenset(configuration.items())
+            used[key] = used.get(key, 0) + amount
     return [(amount, Counter(dict(key))) for key, amount in used.items()]
 
 
@@ -170,30 +188,26 @@ def _sequences(plan: list[tuple[int, Counter]]) -> int:
     return sum(times for times, _ in plan)
 
 
-def plan_sequences(counts: np.ndarray, step: float = STEP) -> list[tuple[int, Counter]]:
-    """How many sequences to fill with which lengths: ``counts[k]`` pieces have length k.
-
-    Covers every piece exactly once. The configurations of the linear program are used a whole
-    number of times; what rounding leaves is packed longest first. Where packing all pieces longest
-    first needs fewer sequences, that is the plan; where it leaves less than one sequence empty,
-    nothing can be better and the program isn't solved.
-    """
-    capacity = len(counts) - 1
-    simple = _longest_first(counts)
-    if _sequences(simple) * capacity - int((counts * np.arange(capacity + 1)).sum()) < capacity:
-        return simple
-    left = counts.copy()
-    plan = [(int(left[capacity]), Counter({capacity: 1}))] if left[capacity] else []
-    left[capacity] = 0
-    solution = _solve_configurations(left.astype(float), step)
+def _rounded(solution: list[tuple[float, Counter]], counts: np.ndarray, up_from: float) -> list[tuple[int, Counter]]:
+    """The full configurations, each used a whole number of times, and what they leave packed longest first."""
+    left, plan = counts.copy(), []
     for amount, configuration in sorted(solution, key=lambda x: (-x[0], sorted(x[1].items()))):
-        times = int(min(round(amount), *(left[k] // n for k, n in configuration.items())))
-        if times and sum(k * n for k, n in configuration.items()) == capacity:
+        times = int(min(amount + 1 - up_from, *(left[k] // n for k, n in configuration.items())))
+        if times and sum(k * n for k, n in configuration.items()) == len(counts) - 1:
             plan.append((times, configuration))
             for k, n in configuration.items():
                 left[k] -= times * n
-    plan += _longest_first(left)
-    return plan if _sequences(plan) <= _sequences(simple) else simple
+    return plan + _longest_first(left)
+
+
+def plan_sequences(counts: np.ndarray, step: float = STEP) -> list[tuple[int, Counter]]:
+    """How many sequences to fill with which lengths: ``counts[k]`` pieces have length k.
+
+    Covers every piece exactly once. The linear program's solution is rounded down and to the
+    nearest whole numbers, and the rounding that needs fewer sequences is the plan.
+    """
+    solution = _solve_configurations(counts.astype(float), step)
+    return min((_rounded(solution, counts, up_from) for up_from in (1, 0.5)), key=_sequences)
 
 
 def _runs(plan: list[tuple[int, Counter]], capacity: int) -> pd.DataFrame:

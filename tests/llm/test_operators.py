@@ -132,6 +132,23 @@ def test_sequences_are_nearly_full(shape, waste):
     assert sum(times for times, _ in plan) <= (1 + waste) * (counts * np.arange(257)).sum() / 256
 
 
+def test_no_more_sequences_than_longest_first():
+    rng = np.random.default_rng(5)
+    for pieces in (30, 900, 40_000):
+        for lengths in (rng.integers(1, 128, pieces), rng.integers(35, 50, pieces), rng.lognormal(3, 1, pieces).astype(int) % 127 + 1):
+            counts = np.bincount(lengths, minlength=129)
+            free: list[int] = [0] * 129  # open sequences by the room they have left
+            needed = 0
+            for length in sorted(lengths.tolist(), reverse=True):
+                room = next((room for room in range(length, 129) if free[room]), None)
+                if room is None:
+                    needed, room = needed + 1, 128
+                else:
+                    free[room] -= 1
+                free[room - length] += 1
+            assert sum(times for times, _ in plan_sequences(counts)) <= needed
+
+
 def test_partners_are_kept_for_long_pieces():
     counts = np.zeros(1025, np.int64)
     counts[[256, 768]] = 8000
