@@ -13,6 +13,7 @@ from hirelens.functions.dates import posted_on
 from hirelens.operators.cleaning import dictionary_gaps
 from hirelens.operators.skill_sets import frequent_skill_sets, skill_baskets
 from hirelens.plans.cleaning import Dictionaries
+from hirelens.plans import refresh
 from hirelens.plans.refresh import refresh_postings_job
 from hirelens.sources.postings import RAW_COLUMNS
 
@@ -71,7 +72,8 @@ def _scrape(spark, *rows):
     return spark.createDataFrame([tuple(row.get(name) for name in RAW_COLUMNS) for row in full], schema)
 
 
-def test_scrapes_merge_in_any_order(spark, tiny):
+def test_scrapes_merge_in_any_order(spark, tiny, monkeypatch):
+    monkeypatch.setattr(refresh, "MOST_PARTS", 2)
     d = Dictionaries.load(spark, tiny)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = _scrape(spark, ("Analyst", "Posted 2 days ago", "2024-01-03", "u1"), ("Clerk", None, None, "u2"), ("Lost", None, "2024-01-03", " "))
@@ -83,8 +85,10 @@ def test_scrapes_merge_in_any_order(spark, tiny):
             path = f"{folder}/{name}{k}"
             rows = refresh_postings_job(scrape, d, path, previous)
             previous = path
-        assert spark.read.parquet(f"{previous}/without_url").count() == 1
+        assert refresh.postings_without_url(spark, previous).count() == 1
         return sorted(map(tuple, rows.select("source_url", "job_title", "first_scraped", "last_scraped", "posted_on").collect()))
 
     expected = [("u1", "Data Analyst", "2024-01-03", "2024-01-10", dt.date(2024, 1, 1)), ("u2", "Clerk", None, None, None)]
     assert merged("a", first, second) == merged("b", second, first, second) == merged("c", first.unionByName(second)) == expected
+    assert merged("d", first, second, first, second) == expected
+    assert spark.read.parquet(f"{folder}/d1/parts").count() == 2 and spark.read.parquet(f"{folder}/d2/parts").count() == 1
