@@ -30,6 +30,8 @@ SAMPLE_PER_LANGUAGE = 500
 SAMPLE_STRETCHES = 10
 STRETCH_CHARACTERS = 1_000
 """Of a longer labelled text, this many stretches of this length are learned, one from each part of it."""
+LEAST_SHARE = 0.4
+"""Share of a text's words that its main language needs. Texts in one language, quotes included, lie well above."""
 LEXICON_WORDS = 20_000
 TABLE_BITS = 16
 SLICE_BYTES = 1_000_000
@@ -245,10 +247,10 @@ def _label(model, with_words: bool):
     return run
 
 
-def _keep(model):
+def _keep(model, least_share: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known = [languages != UNKNOWN for languages, *_ in _predict(model.value, batch.column("text"))]
+            known = [(languages != UNKNOWN) & (scores >= least_share) for languages, scores, *_ in _predict(model.value, batch.column("text"))]
             yield batch.filter(pa.array(np.concatenate(known))) if known else batch
 
     return run
@@ -304,12 +306,14 @@ def identify_languages(documents: DataFrame, learn_from: Column | None = None, w
     return texts.mapInArrow(_label(model, with_words), "doc_id long, lang_pred string, score double" + ", word_langs array<string>" * with_words)
 
 
-def keep_identified(documents: DataFrame, learn_from: Column | None = None) -> DataFrame:
-    """The documents, with all their columns, whose text is in some language: those not labelled ``und``.
+def keep_identified(documents: DataFrame, learn_from: Column | None = None, least_share: float = LEAST_SHARE) -> DataFrame:
+    """The documents, with all their columns, whose text is in some language.
 
-    Where no document has a language to learn from, those with a letter stay.
+    Null texts and those without a letter go, and so do texts of which no language has
+    ``least_share`` of the words: jumbled words, or lists in many languages. Where no document has
+    a language to learn from, all with a letter stay. Repeated rows are judged alike.
     """
     model = _learn(documents, learn_from)
     if model is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
-    return documents.mapInArrow(_keep(model), documents.schema)
+    return documents.mapInArrow(_keep(model, least_share), documents.schema)

@@ -253,8 +253,12 @@ def _compare(documents: DataFrame, members: DataFrame, visits: DataFrame, with_h
     """
     count = F.ceil(F.sum("size") / group_shingles).cast("int")
     cuts = members.groupBy("hub", "hub_id").agg(count.alias("blocks")).join(visits.groupBy("hub").agg(count.alias("parts")), "hub", "left").fillna(1, ["parts"])
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    def spread(n):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def own(n):
+        return F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+
     columns = ["doc_id", "hub", "block", "part", "role"]
     places = members.drop("hub_id").join(cuts, "hub").withColumn("block", own("blocks")).withColumn("part", spread("parts")).withColumn("role", F.lit(_MEMBER)).select(columns)
     places = places.unionByName(visits.join(cuts, "hub").withColumn("part", own("parts")).withColumn("block", spread("blocks")).withColumn("role", F.lit(_VISITOR)).select(columns))

@@ -91,7 +91,9 @@ def _tree(slope: np.ndarray, weight: np.ndarray, leaves: int = 3) -> np.ndarray:
     """Steps of a tree with few leaves over ordered bins."""
     edges = [0, len(slope)]
     s, w = np.r_[0, np.cumsum(slope)], np.r_[0, np.cumsum(weight)]
-    gain = lambda a, b: (s[b] - s[a]) ** 2 / (w[b] - w[a] + 1.0)
+    def gain(a, b):
+        return (s[b] - s[a]) ** 2 / (w[b] - w[a] + 1.0)
+
     for _ in range(leaves - 1):
         best = max(((gain(a, k) + gain(k, b) - gain(a, b), k) for a, b in zip(edges[:-1], edges[1:], strict=True) for k in range(a + 1, b)), default=(0, 0))
         if best[0] <= 1e-9:
@@ -120,7 +122,9 @@ def learn_quality(values: np.ndarray, labels: np.ndarray, rounds: int = 150, rat
     """Fit the tables to rows of features and labels 0 and 1."""
     mean = (labels.sum() + 1) / (len(labels) + 2)
     base = float(np.log(mean / (1 - mean)))
-    cut = lambda column, bins: np.unique(np.quantile(column, np.arange(1, bins) / bins)) if len(column) else np.zeros(0)
+    def cut(column, bins):
+        return np.unique(np.quantile(column, np.arange(1, bins) / bins)) if len(column) else np.zeros(0)
+
     cuts = [cut(column, BINS) for column in values.T]
     places = [np.searchsorted(c, column, "right") for c, column in zip(cuts, values.T, strict=True)]
     scores = [np.zeros(len(c) + 1) for c in cuts]

@@ -90,8 +90,12 @@ def search_vectors(embeddings: DataFrame, is_query: Column, k: int = NEIGHBOURS,
 
     total, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     blocks, parts = total // BLOCK_ROWS + 1, asking // QUERY_ROWS + 1
-    spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    def spread(n):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def own(n):
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
     columns = ["dimensions", "block", "part", "vec_id", "asks", "vector"]
     candidates = rows.withColumn("asks", F.lit(False)).withColumn("block", own(blocks)).withColumn("part", spread(parts))
     queries = rows.where("asks").withColumn("part", own(parts)).withColumn("block", spread(blocks))

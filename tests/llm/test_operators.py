@@ -30,7 +30,9 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, bu
 def _texts() -> list[str | None]:
     """Random words with copies, near copies, a shared passage and odd rows."""
     rng = random.Random(5)
-    word = lambda: "".join(rng.choices("abcdefg", k=rng.randint(1, 5)))
+    def word():
+        return "".join(rng.choices("abcdefg", k=rng.randint(1, 5)))
+
     passage = [word() for _ in range(45)]
     texts: list[str | None] = [None, "", " \n ", "one", "One", "two words", "☃ <|endoftext|> x y", "1 2 3", "B A " * 30]
     for k in range(40):
