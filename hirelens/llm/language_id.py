@@ -30,8 +30,8 @@ SAMPLE_PER_LANGUAGE = 500
 SAMPLE_STRETCHES = 10
 STRETCH_CHARACTERS = 1_000
 """Of a longer labelled text, this many stretches of this length are learned, one from each part of it."""
-LEAST_SHARE = 0.4
-"""Share of a text's words that its main language needs. Texts in one language, quotes included, lie well above."""
+LEAST_SHARE = 0.3
+"""Share of a text's words that its main language needs. Texts in one or two languages lie above, also unclear ones."""
 LEXICON_WORDS = 20_000
 TABLE_BITS = 16
 SLICE_BYTES = 1_000_000
