@@ -5,44 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelens.functions.text import strip
+from hirelens.functions.text import WHITESPACE_CLASS
 from hirelens.operators.cleaning import DESCRIPTION_CHARS
 from hirelens.operators.current_postings import has_url
 from hirelens.session import checkpoint_root
 
 RUN_WORDS = 5
+NOT_BLANK = WHITESPACE_CLASS.replace("[", "[^", 1)
 SAME_PLACE = ("job_title", "company_name", "location")
 
 
-def _runs(description):
-    """Hashes of the different runs of five successive words; fewer words are one run, none give []."""
-    words = F.filter(F.split(F.lower(description), " "), lambda word: word != "")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - RUN_WORDS + 1, F.lit(1)))
-    runs = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, RUN_WORDS))))
-    return F.when(F.size(words) > 0, runs).otherwise(F.array().cast("array<bigint>"))
+def with_runs(texts: DataFrame) -> DataFrame:
+    """``texts`` (``text``, ``place``, ``description``) with ``runs`` instead of the description: hashes
+    of the different runs of five successive words at that place. Fewer words are one run, none give [].
+    """
+    # The words are a column of their own, so that a text is split once and not again for every run.
+    texts = texts.withColumn("words", F.filter(F.split(F.lower("description"), " "), lambda word: word != ""))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - RUN_WORDS + 1, F.lit(1)))
+    runs = F.array_distinct(F.transform(starts, lambda start: F.xxhash64("place", F.slice("words", start, RUN_WORDS))))
+    return texts.select("text", "place", F.when(F.size("words") > 0, runs).otherwise(F.array().cast("array<bigint>")).alias("runs"))
 
 
 def _similar_texts(texts: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of ``texts`` (``text``, ``place``, ``runs``) of one place that share at least
-    80 % of their runs.
+    """Pairs ``a``, ``b`` of ``texts`` (``text``, ``place``, ``description``) of one place that share at
+    least 80 % of their runs.
 
     A text of n runs must share one of its n/5 + 1 rarest with any text so similar. Only texts that
-    do are compared, so common phrases lead to no comparisons. Texts alone at their place take no part.
+    do are compared, so common phrases lead to no comparisons.
     """
-    crowded = texts.groupBy("place").count().where("count > 1").select("place")
-    texts = texts.join(crowded, "place", "left_semi").checkpoint()
-    listed = texts.select("text", "place", F.explode("runs").alias("run"))
-    shared = listed.groupBy("place", "run").agg(F.count(F.lit(1)).alias("texts"))
-    ordered = listed.join(shared, ["place", "run"]).groupBy("text", "place")
+    texts = with_runs(texts).checkpoint()
+    listed = texts.select("text", F.explode("runs").alias("run"))
+    shared = listed.groupBy("run").agg(F.count(F.lit(1)).alias("texts"))
+    ordered = listed.join(shared, "run").groupBy("text")
     ordered = ordered.agg(F.array_sort(F.collect_list(F.struct("texts", "run"))).alias("runs"))
     rarest = F.slice("runs", 1, F.floor(F.size("runs") / 5).cast("int") + 1)
-    rare = ordered.select("text", "place", F.size("runs").alias("size"), F.explode(rarest).alias("run"))
-    rare = rare.where("run.texts > 1").select("text", "place", "size", "run.run").checkpoint()
-    other = rare.select(F.col("text").alias("b"), "place", "run", F.col("size").alias("size_b"))
-    pairs = rare.join(other, ["place", "run"]).where("text < b and 5 * size >= 4 * size_b and 5 * size_b >= 4 * size")
+    rare = ordered.select("text", F.size("runs").alias("size"), F.explode(rarest).alias("run"))
+    rare = rare.where("run.texts > 1").select("text", "size", "run.run").checkpoint()
+    other = rare.select(F.col("text").alias("b"), "run", F.col("size").alias("size_b"))
+    pairs = rare.join(other, "run").where("text < b and 5 * size >= 4 * size_b and 5 * size_b >= 4 * size")
     pairs = pairs.select(F.col("text").alias("a"), "b").distinct()
-    pairs = pairs.join(texts.select(F.col("text").alias("a"), F.col("runs").alias("runs_a")), "a")
-    pairs = pairs.join(texts.select(F.col("text").alias("b"), F.col("runs").alias("runs_b")), "b")
+    pairs = pairs.join(texts.select(F.col("text").alias("a"), "place", F.col("runs").alias("runs_a")), "a")
+    pairs = pairs.join(texts.select(F.col("text").alias("b"), "place", F.col("runs").alias("runs_b")), ["b", "place"])
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     return pairs.where(5 * both >= 4 * (F.size("runs_a") + F.size("runs_b") - both)).select("a", "b")
 
@@ -84,12 +87,15 @@ def distinct_vacancies(postings: DataFrame) -> DataFrame:
     links = by_url.join(first, "source_url").select(F.col("id").alias("a"), "b")
 
     place = F.sha2(F.to_json(F.struct(*[F.lower(name).alias(name) for name in SAME_PLACE])), 256).alias("place")
-    described = postings.where(strip(F.col("job_description")) != "").select("id", place, F.lower("job_description").alias("description"))
-    described = described.withColumn("digest", F.sha2("description", 256))
+    described = postings.where(F.col("job_description").rlike(NOT_BLANK))
+    described = described.select("id", place, F.sha2(F.lower("job_description"), 256).alias("digest")).checkpoint()
     texts = described.groupBy("place", "digest").agg(F.min("id").alias("text"))
-    copies = described.join(texts, ["place", "digest"])
+    copies = described.join(texts, ["place", "digest"]).where("id != text")
     links = links.unionByName(copies.select(F.col("id").alias("a"), F.col("text").alias("b")))
-    different = copies.where("id = text").select("text", "place", _runs(F.col("description")).alias("runs"))
+    # Texts alone at their place have none to be compared with.
+    crowded = texts.groupBy("place").count().where("count > 1").select("place")
+    different = texts.select("text", "place").join(crowded, "place", "left_semi")
+    different = different.join(postings.select(F.col("id").alias("text"), F.col("job_description").alias("description")), "text")
     groups = connected(links.unionByName(_similar_texts(different)))
 
     whole = [name for name in postings.columns if name != "id"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import defaultdict
 
 import pytest
@@ -67,6 +68,15 @@ def test_vacancies_equal_all_pairs(spark, seed):
     assert sum(row[7] for row in got) == len(rows)
 
 
+def test_time_follows_the_length_of_descriptions(spark):
+    """Made-up descriptions of 40,000 words; splitting them again for every run would take minutes."""
+    text = " ".join(f"w{k}" for k in range(40_000))
+    rows = [("Clerk", "Acme", "Oslo", f"{text} {end}", "2024-01-02", f"u{end}", "x", end) for end in range(2)]
+    started = time.monotonic()
+    assert [row.postings for row in distinct_vacancies(spark.createDataFrame(rows, SCHEMA)).collect()] == [2]
+    assert time.monotonic() - started < 60
+
+
 def test_no_postings(spark):
     assert distinct_vacancies(spark.createDataFrame([], SCHEMA)).collect() == []
 
