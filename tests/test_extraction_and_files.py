@@ -200,3 +200,10 @@ def test_pages_to_dashboard_equals_the_steps_in_memory(spark, tiny):
     assert sorted(map(tuple, chained.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
     raw_back = read_postings_csv(spark, f"{folder}/raw", columns=RAW_COLUMNS, tokens=False)
     assert raw_back.count() == cards.count()
+
+
+def test_workers_hold_few_pages_at_once(spark):
+    """Parsing starts anew after a hundred pages, whatever the session's Arrow batches hold."""
+    pages = spark.range(0, 1000, 1, 1).selectExpr("id as page_id", "'<li></li>' as html")
+    plan = extract_job_cards(pages, "p", "2024-01-01")._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "MapInPandas" not in plan and "Arrow" not in plan
