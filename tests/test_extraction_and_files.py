@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from hirelens.plans.cleaning import CLEANED_COLUMNS, Dictionaries, clean, clean_postings_job, read_cleaned_csv
-from hirelens.sources.pages import CARD_FIELDS, CardMarkup, extract_job_cards, parse_page
+from hirelens.sources.pages import CARD_FIELDS, STORED_SEARCH, CardMarkup, extract_job_cards, extract_portal_cards, parse_page
 from hirelens.sources.postings import RAW_COLUMNS, read_postings_csv, read_raw_postings
 from hirelens.sources.sinks import write_csv
 
@@ -207,3 +207,9 @@ def test_workers_hold_few_pages_at_once(spark):
     pages = spark.range(0, 1000, 1, 1).selectExpr("id as page_id", "'<li></li>' as html")
     plan = extract_job_cards(pages, "p", "2024-01-01")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" in plan and "MapInPandas" not in plan and "Arrow" not in plan
+
+
+def test_workers_hold_few_pages_of_several_portals_at_once(spark):
+    pages = spark.range(0, 1000, 1, 1).selectExpr("id as page_id", "'<li></li>' as html", "'p' as portal", "timestamp '2024-01-01' as fetched_at")
+    plan = extract_portal_cards(pages, {"p": STORED_SEARCH})._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "MapInPandas" not in plan and "Arrow" not in plan
